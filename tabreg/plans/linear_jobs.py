@@ -142,9 +142,3 @@ def rmse_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("mean_error"),
     )
-
-
-def labeled_points_preset_l(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every complete record as ``(file_name, line_no, label, features)``."""
-    return complete_points(spark, tables_dir).select("file_name", "line_no", "label", "features")
-
