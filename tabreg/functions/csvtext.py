@@ -12,12 +12,12 @@ FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(text: Column) -> Column:
     """True for an empty line or one of white space only."""
-    return text.rlike(r"^\s*$")
+    return F.length(F.btrim(text, F.lit(" \t\n\r\f\u000b"))) == 0
 
 
 def raw_fields(text: Column) -> Column:

@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# White space trimmed from values: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+# Characters a decimal number is written with.
+DECIMAL_CHARS = "0123456789.eE+-"
+INTEGER_CHARS = "0123456789+-"
 
 
 def is_present(c: Column | str, dtype: T.DataType | None = None) -> Column:
@@ -39,13 +44,26 @@ def nan_to_null(c: Column) -> Column:
 
 
 def trim_ws(c: Column) -> Column:
-    """Trim white space (spaces, tabs and line breaks) from both ends of a string."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim white space from both ends of a string (no regular expression involved)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def _only(chars: str, trimmed: Column) -> Column:
+    return F.length(F.translate(trimmed, chars, "")) == 0
 
 
 def is_decimal_text(trimmed: Column) -> Column:
-    """True when trimmed text is a decimal number, with an optional exponent."""
-    return trimmed.rlike(DECIMAL_PATTERN)
+    """True when trimmed text is a decimal number, with an optional exponent.
+
+    Equivalent to ``DECIMAL_PATTERN``: only sign, digit, point and exponent characters, in an
+    order the double parser accepts (which rules out 'inf', 'NaN' and hexadecimal forms).
+    """
+    return (F.length(trimmed) > 0) & _only(DECIMAL_CHARS, trimmed) & trimmed.try_cast("double").isNotNull()
+
+
+def is_integer_text(trimmed: Column, sql_type: str = "int") -> Column:
+    """True when trimmed text is an integer (``INTEGER_PATTERN``) that fits ``sql_type``."""
+    return (F.length(trimmed) > 0) & _only(INTEGER_CHARS, trimmed) & trimmed.try_cast(sql_type).isNotNull()
 
 
 def is_missing_text(trimmed: Column) -> Column:
@@ -56,7 +74,7 @@ def is_missing_text(trimmed: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """Lenient number: trimmed decimal text as double; empty, 'nan' or unreadable text gives NULL."""
     t = trim_ws(text)
-    return F.when(is_decimal_text(t), t.cast("double"))
+    return F.when(_only(DECIMAL_CHARS, t), t.try_cast("double"))
 
 
 def is_unreadable(text: Column) -> Column:
@@ -73,7 +91,7 @@ def parse_decimal_strict(text: Column, where: Column) -> Column:
     t = trim_ws(text)
     return (
         F.when(is_missing_text(t), F.lit(None).cast("double"))
-        .when(is_decimal_text(t), t.cast("double"))
+        .when(is_decimal_text(t), t.try_cast("double"))
         .otherwise(
             F.raise_error(F.concat(F.lit("unreadable number '"), t, F.lit("' in "), where)).cast(
                 "double"

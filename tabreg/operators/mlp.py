@@ -17,7 +17,7 @@ map raw features to a raw prediction. Scoring is an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -191,8 +191,8 @@ def initial_parameters(d: int, config: MLPConfig) -> np.ndarray:
     return _flatten(ws, bs)
 
 
-def _batch_step(theta, m, v, t, x, y, shapes, config):
-    """One Adam step on a batch (standardised units); returns the new state and the batch MSE."""
+def loss_and_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray, shapes) -> tuple[float, np.ndarray]:
+    """Batch mean squared error and its gradient with respect to the flat parameters."""
     ws, bs = _unflatten(theta, shapes)
     acts = [x]
     a = x
@@ -202,23 +202,32 @@ def _batch_step(theta, m, v, t, x, y, shapes, config):
         if k < last:
             a = np.maximum(a, 0.0)
         acts.append(a)
-    pred = acts[-1][:, 0]
-    err = pred - y
+    err = acts[-1][:, 0] - y
     mse = float(np.mean(err * err))
-    grad_out = (2.0 / len(y)) * err[:, None]
+    delta = (2.0 / len(y)) * err[:, None]
     gws, gbs = [None] * len(ws), [None] * len(ws)
-    delta = grad_out
     for k in range(last, -1, -1):
         gws[k] = acts[k].T @ delta
         gbs[k] = delta.sum(axis=0)
         if k > 0:
             delta = (delta @ ws[k].T) * (acts[k] > 0)
-    g = _flatten(gws, gbs)
+    return mse, _flatten(gws, gbs)
+
+
+def adam_step(theta, m, v, t, g, config: MLPConfig):
+    """One Adam update (bias correction folded into the step size)."""
     t = t + 1
     m = config.beta1 * m + (1 - config.beta1) * g
     v = config.beta2 * v + (1 - config.beta2) * g * g
     lr_t = config.learning_rate * np.sqrt(1 - config.beta2 ** t) / (1 - config.beta1 ** t)
     theta = theta - lr_t * m / (np.sqrt(v) + config.epsilon)
+    return theta, m, v, t
+
+
+def _batch_step(theta, m, v, t, x, y, shapes, config):
+    """One Adam step on a batch (standardised units); returns the new state and the batch MSE."""
+    mse, g = loss_and_gradient(theta, x, y, shapes)
+    theta, m, v, t = adam_step(theta, m, v, t, g, config)
     return theta, m, v, t, mse
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.functions.csvtext import is_blank, split_fields, strip_cr
+from tabreg.functions.csvtext import is_blank, raw_fields, strip_cr, unquote
+from tabreg.functions.evaluation import computed_once
 from tabreg.functions.values import (
-    DECIMAL_PATTERN,
-    INTEGER_PATTERN,
+    is_decimal_text,
+    is_integer_text,
     is_unreadable,
     parse_decimal,
     parse_decimal_strict,
@@ -37,19 +38,30 @@ NO_VALUE_TEXTS = ["", "nan", "NaN", "N/A"]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (line less one trailing CR), ``blank``, ``fields`` and ``n_fields``."""
+    """Add ``text`` (line less one trailing CR), ``blank``, ``raw`` (fields with their quotes)
+    and ``n_fields``.
+
+    Fields stay quoted in ``raw`` and are unquoted one by one where a job reads them
+    (``field``). The split is the expensive step, so it is kept to one evaluation per line
+    (``computed_once``) however many later conditions read fields.
+    """
     text = strip_cr(F.col("line"))
-    return (
-        lines.withColumn("text", text)
-        .withColumn("blank", is_blank(F.col("text")))
-        .withColumn("fields", split_fields(F.col("text")))
-        .withColumn("n_fields", F.size("fields").cast("int"))
+    parsed = computed_once(
+        lines.select(*lines.columns, text.alias("text"), raw_fields(text).alias("raw"))
+    )
+    return parsed.withColumn("blank", is_blank(F.col("text"))).withColumn(
+        "n_fields", F.size("raw").cast("int")
     )
 
 
 def field(i: int) -> Column:
-    """The i-th (0-based) field, NULL when the line is shorter."""
-    return F.get(F.col("fields"), i)
+    """The i-th (0-based) field without its quotes, NULL when the line is shorter."""
+    return unquote(F.get(F.col("raw"), i))
+
+
+def all_fields() -> Column:
+    """Every field of the line, unquoted (array<string>)."""
+    return F.transform(F.col("raw"), unquote)
 
 
 def is_record(header_token: str = HEADER_TOKEN, arity: int = N_SNAPSHOT_FIELDS) -> Column:
@@ -83,19 +95,25 @@ def linear_values(records: DataFrame, strict: bool = False) -> DataFrame:
 def labeled_points(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Complete records as ``(file_name, line_no, label, features)``; features in preset order.
 
-    ``extra`` columns (expressions over ``fields``) are carried along.
+    ``extra`` columns (expressions over the record's fields) are carried along.
     """
-    feats = [parse_decimal(field(p)) for p in LINEAR_FEATURE_POSITIONS]
-    label = parse_decimal(field(LABEL_POSITION))
-    out = records.select(
-        "file_name",
-        "line_no",
-        label.alias("label"),
-        F.array(*feats).alias("features"),
-        *(extra or []),
+    names = [f"_x{i}" for i in range(len(LINEAR_FEATURE_POSITIONS))]
+    values = computed_once(
+        records.select(
+            "file_name",
+            "line_no",
+            parse_decimal(field(LABEL_POSITION)).alias("label"),
+            *[parse_decimal(field(p)).alias(n) for p, n in zip(LINEAR_FEATURE_POSITIONS, names)],
+            *(extra or []),
+        )
+    )
+    complete = F.col("label").isNotNull()
+    for n in names:
+        complete = complete & F.col(n).isNotNull()
+    others = [c for c in values.columns if c not in ("file_name", "line_no", "label", *names)]
+    return values.where(complete).select(
+        "file_name", "line_no", "label", F.array(*[F.col(n) for n in names]).alias("features"), *others
     )
-    complete = F.col("label").isNotNull() & F.forall("features", lambda x: x.isNotNull())
-    return out.where(complete)
 
 
 def header_scan(lines: DataFrame) -> DataFrame:
@@ -106,8 +124,25 @@ def header_scan(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(lines)
     data = parsed.where(~F.col("blank") & (F.col("text") != F.lit(SNAPSHOT_HEADER)))
-    cols = [F.nullif(field(i), F.lit("")).alias(name) for i, name in enumerate(SNAPSHOT_NAMES)]
-    return data.select("file_name", "line_no", *cols)
+    unquoted = computed_once(data.select("file_name", "line_no", all_fields().alias("_f")))
+    cols = [F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(name) for i, name in enumerate(SNAPSHOT_NAMES)]
+    return unquoted.select("file_name", "line_no", *cols)
+
+
+# Type codes of one value when inferring a column's type; a column takes the largest code of
+# its values (no value at all reads as double).
+_NO_VALUE, _INT, _BIGINT, _DOUBLE, _STRING = 0, 1, 2, 3, 4
+_TYPE_NAMES = {_NO_VALUE: "double", _INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _STRING: "string"}
+
+
+def _type_code(v: Column) -> Column:
+    return (
+        F.when(v.isNull() | v.isin(NO_VALUE_TEXTS), F.lit(_NO_VALUE))
+        .when(is_integer_text(v, "int"), F.lit(_INT))
+        .when(is_integer_text(v, "bigint"), F.lit(_BIGINT))
+        .when(is_decimal_text(v), F.lit(_DOUBLE))
+        .otherwise(F.lit(_STRING))
+    )
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -115,41 +150,28 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Values are trimmed; '', 'nan', 'NaN' and 'N/A' are no value. int when every value is an
     integer within 32 bits, bigint within 64 bits, double when every value is a decimal number
-    (or there is none), string otherwise.
+    (or there is none), string otherwise. Each value gets a type code and each column keeps the
+    largest, so the aggregation holds one small integer per column.
     """
     parsed = parse_lines(lines)
     data = parsed.where(~F.col("blank") & (F.col("text") != F.lit(SNAPSHOT_HEADER)))
-    aggs = []
-    for i in range(N_SNAPSHOT_FIELDS):
-        v = trim_ws(field(i))
-        none = v.isNull() | v.isin(NO_VALUE_TEXTS)
-        is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()
-        is_long = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
-        is_dec = v.rlike(DECIMAL_PATTERN)
-        aggs += [
-            F.bool_and(none | is_int).alias(f"i{i}"),
-            F.bool_and(none | is_long).alias(f"l{i}"),
-            F.bool_and(none | is_dec).alias(f"d{i}"),
-            F.count_if(~none).alias(f"n{i}"),
-        ]
-    flags = data.agg(*aggs)
-    rows = []
-    for i, name in enumerate(SNAPSHOT_NAMES):
-        has_value = F.col(f"n{i}") > 0
-        kind = (
-            F.when(has_value & F.col(f"i{i}"), F.lit("int"))
-            .when(has_value & F.col(f"l{i}"), F.lit("bigint"))
-            .when(~has_value | F.col(f"d{i}"), F.lit("double"))
-            .otherwise(F.lit("string"))
-        )
-        rows.append(
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(name).alias("column_name"),
-                kind.alias("inferred_type"),
-            )
-        )
-    return flags.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    # One row per (line, field) keeps every expression small and inside generated code; the
+    # grouping by position is partial on every task, so only 58 small rows per task shuffle.
+    fields = data.select(F.posexplode(F.slice(F.col("raw"), 1, N_SNAPSHOT_FIELDS)).alias("pos", "f"))
+    codes = fields.select("pos", _type_code(trim_ws(unquote(F.col("f")))).alias("code"))
+    per_position = codes.groupBy("pos").agg(F.max("code").alias("code"))
+    spark = lines.sparkSession
+    names = F.array(*[F.lit(n) for n in SNAPSHOT_NAMES])
+    positions = spark.range(N_SNAPSHOT_FIELDS).select(
+        F.col("id").cast("int").alias("pos"), F.element_at(names, F.col("id").cast("int") + 1).alias("column_name")
+    )
+    kinds = F.create_map(*[x for k, v in _TYPE_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    out = positions.join(F.broadcast(per_position), on="pos", how="left")
+    return out.select(
+        F.col("pos").alias("position"),
+        "column_name",
+        kinds[F.coalesce(F.col("code"), F.lit(_NO_VALUE))].alias("inferred_type"),
+    )
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
@@ -168,23 +190,20 @@ def validation_report(lines: DataFrame) -> DataFrame:
         .when(F.col("n_fields") > N_SNAPSHOT_FIELDS, F.lit("long"))
         .otherwise(F.lit("record"))
     )
-    unreadable = sum(
-        (is_unreadable(field(i)).cast("int") for i in NUMERIC_POSITIONS), F.lit(0)
-    )
-    classified = parsed.select(
-        "file_name",
-        kind.alias("kind"),
-        F.when(kind == "record", F.unhex(F.md5(F.col("text")))).alias("digest"),
-        F.when(kind == "record", unreadable).otherwise(F.lit(0)).alias("unreadable"),
-    )
-    per_text = classified.groupBy("file_name", "kind", "digest").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("unreadable").alias("u")
+    classified = computed_once(
+        parsed.select(
+            "file_name",
+            "raw",
+            kind.alias("kind"),
+            F.when(kind == "record", F.unhex(F.md5(F.col("text")))).alias("digest"),
+        )
     )
+    per_text = classified.groupBy("file_name", "kind", "digest").agg(F.count(F.lit(1)).alias("c"))
 
     def count_of(k: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("c"))), F.lit(0)).cast("bigint")
 
-    return per_text.groupBy("file_name").agg(
+    kinds = per_text.groupBy("file_name").agg(
         F.sum("c").cast("bigint").alias("lines"),
         count_of("header").alias("headers"),
         count_of("blank").alias("blank"),
@@ -194,17 +213,18 @@ def validation_report(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("kind") == "record", F.col("c") - 1)), F.lit(0))
         .cast("bigint")
         .alias("repeated"),
-        F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("unreadable"),
     )
-
-
-__all__ = [
-    "LABEL",
-    "header_scan",
-    "infer_types",
-    "labeled_points",
-    "linear_values",
-    "parse_lines",
-    "snapshot_records",
-    "validation_report",
-]
+    # Unreadable numbers: one row per record field, filtered to numeric positions, counted per
+    # file (partial counts on every task).
+    cells = classified.where(F.col("kind") == "record").select(
+        "file_name", F.posexplode("raw").alias("pos", "f")
+    )
+    numeric = cells.where(F.col("pos").isin(NUMERIC_POSITIONS))
+    unreadable = numeric.groupBy("file_name").agg(
+        F.count_if(is_unreadable(unquote(F.col("f")))).cast("bigint").alias("unreadable")
+    )
+    out = kinds.join(unreadable, on="file_name", how="left")
+    return out.select(
+        "file_name", "lines", "headers", "blank", "short", "long", "records", "repeated",
+        F.coalesce(F.col("unreadable"), F.lit(0)).cast("bigint").alias("unreadable"),
+    )

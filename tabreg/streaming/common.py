@@ -18,9 +18,12 @@ def stream_source_path(path: str) -> str:
 
 
 def read_parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream the parquet files of ``path`` in arrival order (schema taken from the files)."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    """Stream the parquet files under ``path`` (subfolders included) in arrival order.
+
+    The schema is taken from the files already there.
+    """
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_source_path(path))
