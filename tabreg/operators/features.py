@@ -63,10 +63,10 @@ class Vocabulary:
 def fit_vocabulary(train: DataFrame, column: str, max_size: int = MAX_VOCABULARY) -> Vocabulary:
     """Learn the ascending distinct values of ``column``; only the vocabulary reaches the driver."""
     distinct = train.where(F.col(column).isNotNull()).select(column).distinct()
-    n = distinct.count()
-    if n > max_size:
-        raise VocabularyTooLarge(f"{column} has {n} distinct values, more than {max_size}")
-    values = sorted(r[0] for r in distinct.collect())
+    rows = distinct.limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise VocabularyTooLarge(f"{column} has more than {max_size} distinct values")
+    values = sorted(r[0] for r in rows)
     return Vocabulary(column, tuple(values))
 
 

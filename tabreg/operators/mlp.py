@@ -3,7 +3,7 @@
 Training follows local SGD with parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017):
 
 1. Training rows are hashed into shards of bounded size and cut into fixed mini-batches
-   (``operators.schedule``); the table is persisted once.
+   (``operators.schedule``); the table is checkpointed once to the shared checkpoint folder.
 2. Each epoch the parameters and Adam moments are broadcast; ``groupBy('shard').applyInPandas``
    runs Adam over the shard's batches in that epoch's order, with NumPy on Arrow batches.
 3. The shards' parameters and moments are averaged on Spark, weighted by rows
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.operators import schedule
+from tabreg.session import ensure_checkpoint_dir
 
 # Network shape and optimiser settings of the reference neural job.
 HIDDEN = (100, 200, 100, 20)
@@ -319,35 +320,35 @@ def fit_mlp(
     shapes = _shapes(d, config.hidden)
     p = _n_params(shapes)
     content = [key, "features", "label"]
-    keyed = schedule.with_occurrence(train.select(*content), key, content)
+    keyed = schedule.with_row_id(train.select(*content), content)
     n_shards = schedule.shard_count(n, config.shard_rows)
     batched = schedule.assign_batches(keyed, n_shards, config.batch_size, config.seed, key=key)
-    shards = batched.select("shard", "local_batch", "features", "label").persist()
+    # The sharded rows are written once to the shared checkpoint folder: every epoch reads them
+    # back instead of recomputing the ranking and sharding, and a lost executor only re-reads.
+    ensure_checkpoint_dir(spark)
+    shards = batched.select("shard", "local_batch", "features", "label").checkpoint(eager=True)
     theta = initial_parameters(d, config)
     state = np.concatenate([theta, np.zeros(p), np.zeros(p)])
     t = 0
     losses = []
     out_schema = "shard int, rows long, loss_sum double, steps long, state array<double>"
-    try:
-        for epoch in range(1, config.epochs + 1):
-            bc = sc.broadcast((state, t))
-            run = _shard_trainer(bc, epoch, shapes, config, (x_mean, x_scale, y_mean, y_scale))
-            per_shard = shards.groupBy("shard").applyInPandas(run, out_schema)
-            summary = per_shard.select(
-                "rows", "loss_sum", "steps", array_to_vector("state").alias("state")
-            ).agg(
-                Summarizer.mean(F.col("state"), F.col("rows").cast("double")).alias("state"),
-                F.sum("rows").alias("rows"),
-                F.sum("loss_sum").alias("loss_sum"),
-                F.max("steps").alias("steps"),
-            ).select(vector_to_array("state").alias("state"), "rows", "loss_sum", "steps").first()
-            bc.unpersist()
-            state = np.array(summary["state"], dtype=np.float64)
-            t += int(summary["steps"])
-            rows = int(summary["rows"])
-            losses.append((epoch, rows, float(summary["loss_sum"]) / rows if rows else float("nan")))
-    finally:
-        shards.unpersist()
+    for epoch in range(1, config.epochs + 1):
+        bc = sc.broadcast((state, t))
+        run = _shard_trainer(bc, epoch, shapes, config, (x_mean, x_scale, y_mean, y_scale))
+        per_shard = shards.groupBy("shard").applyInPandas(run, out_schema)
+        summary = per_shard.select(
+            "rows", "loss_sum", "steps", array_to_vector("state").alias("state")
+        ).agg(
+            Summarizer.mean(F.col("state"), F.col("rows").cast("double")).alias("state"),
+            F.sum("rows").alias("rows"),
+            F.sum("loss_sum").alias("loss_sum"),
+            F.max("steps").alias("steps"),
+        ).select(vector_to_array("state").alias("state"), "rows", "loss_sum", "steps").first()
+        bc.unpersist()
+        state = np.array(summary["state"], dtype=np.float64)
+        t += int(summary["steps"])
+        rows = int(summary["rows"])
+        losses.append((epoch, rows, float(summary["loss_sum"]) / rows if rows else float("nan")))
     ws, bs = _fold_scaling(state[:p], shapes, x_mean, x_scale, y_mean, y_scale)
     meta = {"config": asdict(config), "d": d, "shards": n_shards, **(metadata or {})}
     return TrainingResult(MLPModel(ws, bs, meta), losses)

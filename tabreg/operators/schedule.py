@@ -23,15 +23,20 @@ DEFAULT_SHARD_ROWS = 50_000
 BATCH_STRIDE = 1_000_000_000
 
 
-def with_occurrence(df: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """Add ``occ``: rows of one key numbered 1, 2, … (equal rows are interchangeable).
+def with_row_id(df: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Add ``row_id``: a 64-bit hash of the row's content (equal rows share it)."""
+    return df.withColumn("row_id", F.xxhash64(*[F.col(c) for c in content]))
+
+
+def with_occurrence(df: DataFrame, key: str) -> DataFrame:
+    """Add ``occ``: rows of one key numbered 1, 2, … in ``row_id`` order (equal rows are
+    interchangeable).
 
     Uses the range-partitioned ranking, so a key with very many rows is still spread over tasks.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in content]))
-    others = [c for c in hashed.columns if c not in (key, "_h")]
-    ranked = rank_within(hashed, [key], "_h", tiebreak=[key, "_h"], keep=others, few_groups=False)
-    return ranked.withColumn("occ", (F.col("position") + 1).cast("int")).drop("_h", "position")
+    others = [c for c in df.columns if c not in (key, "row_id")]
+    ranked = rank_within(df, [key], "row_id", tiebreak=[key, "row_id"], keep=others, few_groups=False)
+    return ranked.withColumn("occ", (F.col("position") + 1).cast("int")).drop("position")
 
 
 def shard_count(n_rows: int, shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
@@ -39,9 +44,11 @@ def shard_count(n_rows: int, shard_rows: int = DEFAULT_SHARD_ROWS) -> int:
     return max(1, math.ceil(n_rows / shard_rows))
 
 
-def row_digest(seed: int, key: str = "parcelid", occ: str = "occ") -> Column:
-    """Digest ordering rows inside a shard: ``md5('seed:key:occ')``."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"), F.col(occ).cast("string")))
+def row_digest(seed: int, key: str = "parcelid", row_id: str = "row_id") -> Column:
+    """Digest ordering rows inside a shard: ``md5('seed:key:row_id')``."""
+    return F.md5(
+        F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"), F.col(row_id).cast("string"))
+    )
 
 
 def assign_batches(
@@ -50,14 +57,15 @@ def assign_batches(
     batch_size: int,
     seed: int,
     key: str = "parcelid",
-    occ: str = "occ",
+    row_id: str = "row_id",
 ) -> DataFrame:
     """Add ``shard`` (int), ``local_batch`` and global ``batch`` (bigint) to keyed rows.
 
-    One shuffle by shard; each shard is one bounded window partition.
+    A row's shard and place depend only on its key and content, never on partitioning. One
+    shuffle by shard; each shard is one bounded window partition.
     """
-    shard = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(occ)), F.lit(n_shards)).cast("int")
-    digest = row_digest(seed, key, occ)
+    shard = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(row_id)), F.lit(n_shards)).cast("int")
+    digest = row_digest(seed, key, row_id)
     rn = F.row_number().over(Window.partitionBy("shard").orderBy("_d"))
     out = (
         df.withColumn("shard", shard)

@@ -15,7 +15,7 @@ from tabreg.operators import evaluate, mlp, schedule
 from tabreg.operators.features import fit_vocabulary, neural_features
 from tabreg.operators.prepare import prepared_rows, split_by_snapshot
 from tabreg.operators.ranking import join_on_keys
-from tabreg.schema import COUNTY_COLUMN, LABEL, PREPARED_COLUMNS
+from tabreg.schema import COUNTY_COLUMN, LABEL
 from tabreg.session import work_dir
 from tabreg.sources.csv_io import write_prediction_run
 from tabreg.sources.tables import parcel_snapshots
@@ -168,7 +168,13 @@ def minibatch_schedule(spark: SparkSession, tables_dir: str, config: mlp.MLPConf
     """Fixed mini-batches of prepared 2016 rows and each epoch's batch order (10 epochs)."""
     prepared = prepared_rows(parcel_snapshots(spark, tables_dir))
     train, _ = split_by_snapshot(prepared)
-    keyed = schedule.with_occurrence(train, "parcelid", ["parcelid", *PREPARED_COLUMNS])
+    # The row identity is the same hash training uses (key, feature vector, label), so this
+    # table describes the batches the neural job trains on.
+    vocab = fit_vocabulary(train, COUNTY_COLUMN)
+    encoded = train.select("parcelid", neural_features(vocab).alias("features"), F.col(LABEL).alias("label"))
+    keyed = schedule.with_occurrence(
+        schedule.with_row_id(encoded, ["parcelid", "features", "label"]), "parcelid"
+    )
     n_shards = schedule.shard_count(train.count(), config.shard_rows)
     batched = schedule.assign_batches(keyed, n_shards, config.batch_size, config.seed)
     table = schedule.schedule_table(batched, config.epochs, config.seed)

@@ -140,7 +140,7 @@ def test_numeric_shards_ignore_markers_and_empty_parts(spark, scratch):
 
 
 def test_minibatch_schedule_fixed_batches(spark):
-    df = spark.createDataFrame([(i, 1) for i in range(5)], "parcelid long, occ int")
+    df = spark.createDataFrame([(i, i * 7) for i in range(5)], "parcelid long, row_id long")
     batched = schedule.assign_batches(df, n_shards=1, batch_size=2, seed=16)
     table = schedule.schedule_table(batched, epochs=2, seed=16).collect()
     by_epoch = {}
@@ -156,7 +156,7 @@ def test_minibatch_schedule_fixed_batches(spark):
 
 
 def test_epoch_order_matches_schedule_table(spark):
-    df = spark.createDataFrame([(i, 1) for i in range(23)], "parcelid long, occ int")
+    df = spark.createDataFrame([(i, 1) for i in range(23)], "parcelid long, row_id long")
     batched = schedule.assign_batches(df, n_shards=1, batch_size=4, seed=7)
     table = schedule.schedule_table(batched, epochs=3, seed=7).collect()
     for e in (1, 2, 3):

@@ -74,7 +74,7 @@ def test_one_shard_training_equals_sequential_adam(spark):
     config = mlp.MLPConfig(hidden=(8, 4), learning_rate=0.01, batch_size=16, epochs=2, shard_rows=10_000)
     result = mlp.fit_mlp(df, 3, config)
     # Reproduce the same schedule and updates with a plain loop.
-    keyed = mlp.schedule.with_occurrence(df, "parcelid", ["parcelid", "features", "label"])
+    keyed = mlp.schedule.with_row_id(df, ["parcelid", "features", "label"])
     batched = mlp.schedule.assign_batches(keyed, 1, config.batch_size, config.seed).toPandas()
     xm, xs = x.mean(axis=0), x.std(axis=0)
     ym, ys = y.mean(), y.std()
