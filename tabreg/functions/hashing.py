@@ -8,8 +8,9 @@ portable across engines and reruns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TWO_POW_32 = 4294967296.0
 
@@ -35,3 +36,31 @@ def split_label(
     return F.when(unit_hash(salt, key) < F.lit(train_fraction), F.lit("train")).otherwise(
         F.lit("test")
     )
+
+
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two independent hashes of a row's values (96 bits together), for telling rows apart.
+
+    Grouping by the fingerprint instead of every column keeps shuffles to a few bytes per row;
+    two different rows of one key share a fingerprint with probability about n²/2⁹⁷ for n rows.
+    Spark's row hashes skip NULLs, so the positions of the NULLs enter as a bitmask (one bit per
+    column, so up to 63 columns per bitmask word). Negative zero is folded into zero first, as
+    Spark's grouping does; NaN values all hash alike.
+    """
+    values = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        values.append(c + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c)
+    names = [f.name for f in df.schema.fields]
+    masks = []
+    for start in range(0, len(names), 63):
+        bits = [
+            F.when(F.col(n).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+            for i, n in enumerate(names[start:start + 63])
+        ]
+        mask = bits[0]
+        for b in bits[1:]:
+            mask = mask + b
+        masks.append(mask)
+    hashed = [*values, *masks]
+    return [F.xxhash64(*hashed).alias("_fp1"), F.hash(*hashed).alias("_fp2")]

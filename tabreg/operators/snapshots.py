@@ -1,7 +1,8 @@
 """Maintaining the snapshot table: repeated rows, the current-parcels merge, year-to-year changes.
 
 All grouping is keyed by ``parcelid`` (a fine-grained key) and uses partial aggregation before
-the shuffle, so exact repeats collapse on the map side.
+the shuffle, so exact repeats collapse on the map side; rows are compared through fingerprints,
+so whole rows never cross the network.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.functions.hashing import row_fingerprint
 from tabreg.functions.values import is_present
 
 KEY = ["parcelid", "snapshot_year"]
@@ -19,12 +21,13 @@ KEY = ["parcelid", "snapshot_year"]
 def row_versions(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Per key: ``rows`` and ``distinct_rows`` (different rows comparing every column).
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN; strings compare exactly. The
-    first aggregation collapses exact repeats (partially, on every task); the second counts the
-    versions per key.
+    Rows are told apart by a 96-bit fingerprint of all their values (NULL equal to NULL, NaN to
+    NaN, strings exactly), so the shuffles carry the key and two hashes instead of whole rows.
+    The first aggregation collapses exact repeats (partially, on every task); the second counts
+    the versions per key.
     """
     key = list(key)
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    versions = df.groupBy(*key, *row_fingerprint(df)).agg(F.count(F.lit(1)).alias("_c"))
     return versions.groupBy(*key).agg(
         F.sum("_c").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
@@ -38,14 +41,16 @@ def repeated_keys(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 def collapse_year(batch: DataFrame, values: Sequence[str]) -> DataFrame:
     """One row per parcel of a yearly batch: ``values`` from one of its rows, and ``conflict``.
 
-    ``conflict`` is true when the parcel's rows in the batch differ in any column. The values
-    come together from one deterministic row (the smallest by value), so merging the same batch
-    twice gives the same result.
+    ``conflict`` is true when the parcel's rows in the batch differ in any column (told apart by
+    a 96-bit fingerprint of the row). The values come together from one deterministic row (the
+    smallest by value), so merging the same batch twice gives the same result.
     """
-    versions = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_c"))
     pick = F.min(F.struct(*[F.col(c) for c in values]))
+    versions = batch.groupBy("parcelid", "snapshot_year", *row_fingerprint(batch)).agg(
+        pick.alias("_v")
+    )
     per_parcel = versions.groupBy("parcelid", "snapshot_year").agg(
-        pick.alias("_v"), (F.count(F.lit(1)) > 1).alias("conflict")
+        F.min("_v").alias("_v"), (F.count(F.lit(1)) > 1).alias("conflict")
     )
     return per_parcel.select(
         "parcelid", "snapshot_year", *[F.col(f"_v.{c}").alias(c) for c in values], "conflict"

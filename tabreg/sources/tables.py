@@ -17,9 +17,22 @@ def parcel_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "parcel_snapshots")
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when its files give fewer.
+
+    Parsing text is CPU-bound; a table stored as one row group would otherwise be parsed by one
+    task. Large inputs already have many more splits than cores and pass through unchanged, so
+    the extra round-robin shuffle only ever moves small data.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly snapshot files as text: ``file_name``, ``line_no``, ``line``."""
-    return read_table(spark, tables_dir, "snapshot_lines")
+    return spread_small_input(read_table(spark, tables_dir, "snapshot_lines"))
 
 
 def parcel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
