@@ -233,10 +233,14 @@ def _batch_step(theta, m, v, t, x, y, shapes, config):
 
 
 def train_shard(
-    pdf: pd.DataFrame, state: np.ndarray, t0: int, epoch: int, shapes, config: MLPConfig,
+    pdf: pd.DataFrame, state: np.ndarray, t0: int, epochs: Sequence[int], shapes, config: MLPConfig,
     x_mean: np.ndarray, x_scale: np.ndarray, y_mean: float, y_scale: float,
 ) -> dict:
-    """Run one epoch of Adam over one shard's batches, starting from the broadcast state."""
+    """Run Adam over one shard's batches for the given epochs, from the broadcast state.
+
+    Returns the shard's state after the last of them and, per epoch, the sum of batch losses
+    weighted by batch rows (in the label's units).
+    """
     p = _n_params(shapes)
     theta, m, v = state[:p].copy(), state[p:2 * p].copy(), state[2 * p:].copy()
     x = (np.stack(pdf["features"].to_numpy()).astype(np.float64) - x_mean) / x_scale
@@ -247,27 +251,30 @@ def train_shard(
     for i, b in enumerate(batches):
         index.setdefault(int(b), []).append(i)
     t = t0
-    loss_sum = 0.0
-    for b in schedule.epoch_order(config.seed, epoch, shard, list(index)):
-        rows = np.array(index[b])
-        theta, m, v, t, mse = _batch_step(theta, m, v, t, x[rows], y[rows], shapes, config)
-        loss_sum += mse * len(rows) * y_scale * y_scale
+    loss_sums = []
+    for epoch in epochs:
+        loss_sum = 0.0
+        for b in schedule.epoch_order(config.seed, epoch, shard, list(index)):
+            rows = np.array(index[b])
+            theta, m, v, t, mse = _batch_step(theta, m, v, t, x[rows], y[rows], shapes, config)
+            loss_sum += mse * len(rows) * y_scale * y_scale
+        loss_sums.append(loss_sum)
     return {
         "shard": shard,
         "rows": len(pdf),
-        "loss_sum": loss_sum,
+        "loss_sums": loss_sums,
         "steps": t - t0,
         "state": np.concatenate([theta, m, v]).tolist(),
     }
 
 
-def _shard_trainer(bc, epoch: int, shapes, config: MLPConfig, scaling):
-    """The per-shard function of one epoch; the state arrives through broadcast ``bc``."""
+def _shard_trainer(bc, epochs: Sequence[int], shapes, config: MLPConfig, scaling):
+    """The per-shard function of a block of epochs; the state arrives through broadcast ``bc``."""
     x_mean, x_scale, y_mean, y_scale = scaling
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         st, t0 = bc.value
-        res = train_shard(pdf, st, t0, epoch, shapes, config, x_mean, x_scale, y_mean, y_scale)
+        res = train_shard(pdf, st, t0, epochs, shapes, config, x_mean, x_scale, y_mean, y_scale)
         return pd.DataFrame([res])
 
     return run
@@ -331,24 +338,33 @@ def fit_mlp(
     state = np.concatenate([theta, np.zeros(p), np.zeros(p)])
     t = 0
     losses = []
-    out_schema = "shard int, rows long, loss_sum double, steps long, state array<double>"
-    for epoch in range(1, config.epochs + 1):
+    out_schema = "shard int, rows long, loss_sums array<double>, steps long, state array<double>"
+    # Shards are averaged after every epoch; a single shard has nothing to average with, so it
+    # runs all epochs in one pass (the same updates, without a Spark job per epoch).
+    per_sync = config.epochs if n_shards == 1 else 1
+    for first in range(1, config.epochs + 1, per_sync):
+        epochs = list(range(first, min(first + per_sync, config.epochs + 1)))
         bc = sc.broadcast((state, t))
-        run = _shard_trainer(bc, epoch, shapes, config, (x_mean, x_scale, y_mean, y_scale))
+        run = _shard_trainer(bc, epochs, shapes, config, (x_mean, x_scale, y_mean, y_scale))
         per_shard = shards.groupBy("shard").applyInPandas(run, out_schema)
         summary = per_shard.select(
-            "rows", "loss_sum", "steps", array_to_vector("state").alias("state")
+            "rows", "loss_sums", "steps", array_to_vector("state").alias("state"),
+            array_to_vector("loss_sums").alias("loss_sums_v"),
         ).agg(
             Summarizer.mean(F.col("state"), F.col("rows").cast("double")).alias("state"),
+            Summarizer.sum(F.col("loss_sums_v")).alias("loss_sums"),
             F.sum("rows").alias("rows"),
-            F.sum("loss_sum").alias("loss_sum"),
             F.max("steps").alias("steps"),
-        ).select(vector_to_array("state").alias("state"), "rows", "loss_sum", "steps").first()
+        ).select(
+            vector_to_array("state").alias("state"), vector_to_array("loss_sums").alias("loss_sums"),
+            "rows", "steps",
+        ).first()
         bc.unpersist()
         state = np.array(summary["state"], dtype=np.float64)
         t += int(summary["steps"])
         rows = int(summary["rows"])
-        losses.append((epoch, rows, float(summary["loss_sum"]) / rows if rows else float("nan")))
+        for epoch, loss_sum in zip(epochs, summary["loss_sums"]):
+            losses.append((epoch, rows, float(loss_sum) / rows if rows else float("nan")))
     ws, bs = _fold_scaling(state[:p], shapes, x_mean, x_scale, y_mean, y_scale)
     meta = {"config": asdict(config), "d": d, "shards": n_shards, **(metadata or {})}
     return TrainingResult(MLPModel(ws, bs, meta), losses)

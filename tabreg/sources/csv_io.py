@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,3 +76,51 @@ def read_result_runs(spark: SparkSession, root: str) -> DataFrame:
     if "run" in raw.columns:
         return raw.select("file_name", F.col("run").cast("string").alias("run"), "predict", "fact")
     return raw.select("file_name", run_name(F.col("file_name")).alias("run"), "predict", "fact")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``(file_name, line_no, line)``, the shape the snapshot parsers take.
+
+    Files may be split across tasks; each split's lines are numbered in read order from
+    ``monotonically_increasing_id`` (which restarts per partition), and the counts of a file's
+    earlier splits (a table with one row per split) give the offset. A carriage return before
+    the line break is removed by the reader.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    splits = raw.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = raw.join(offsets, on=["_path", "_block"], how="inner")
+    line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
+
+
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header: every column as text under its header name, empty as NULL."""
+    return (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header and types inferred from the values (one extra pass)."""
+    return (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("inferSchema", "true")
+        .option("nanValue", "nan")
+        .csv(path)
+    )

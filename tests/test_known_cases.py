@@ -235,3 +235,39 @@ def test_vocabulary_dataclass_seen(spark):
     vocab = Vocabulary("v", (2, 4))
     df = spark.createDataFrame([(2,), (3,), (None,)], "v int")
     assert [r[0] for r in df.select(vocab.seen()).collect()] == [True, False, False]
+
+
+def test_text_lines_reader_numbers_lines_per_file(spark, scratch):
+    from tabreg.sources.csv_io import read_text_lines
+
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("h1,h2\n1,2\n\n3,4\r\n")
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("h1,h2\n" + "".join(f"{i},{i}\n" for i in range(1000)))
+    rows = read_text_lines(spark, folder).collect()
+    got = {(r.file_name, r.line_no): r.line for r in rows}
+    assert got[("a.csv", 1)] == "h1,h2"
+    assert got[("a.csv", 3)] == ""
+    assert got[("a.csv", 4)] == "3,4"
+    assert sorted(no for (name, no) in got if name == "b.csv") == list(range(1, 1002))
+    assert got[("b.csv", 1001)] == "999,999"
+
+
+def test_text_lines_feed_the_snapshot_parsers(spark, scratch, sf001):
+    import pandas as pd
+
+    from tabreg.plans import raw_snapshots
+    from tabreg.sources.csv_io import read_text_lines
+    from tabreg.sources.snapshot_text import header_scan
+
+    lines = pd.read_parquet(f"{sf001}/snapshot_lines.parquet").sort_values(["file_name", "line_no"])
+    folder = os.path.join(scratch, "snapshots")
+    os.makedirs(folder)
+    for name, part in lines.groupby("file_name"):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(part.line.str.rstrip("\r")) + "\n")
+    from_files = header_scan(read_text_lines(spark, folder))
+    from_table = raw_snapshots.scan_snapshot_header(spark, sf001)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
