@@ -153,11 +153,16 @@ FROM parcel_snapshots GROUP BY snapshot_year"""
 )
 
 FEATURE_SUMMARY_SQL = "\nUNION ALL\n".join(
-    f"""SELECT snapshot_year, '{c}' AS column_name, count(v) AS count, avg(v) AS mean,
-       stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS q25,
-       quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
-FROM (SELECT snapshot_year, CAST({c} AS DOUBLE) AS v FROM parcel_snapshots WHERE {_present(c)})
-GROUP BY snapshot_year"""
+    f"""SELECT snapshot_year, '{c}' AS column_name,
+       count(CAST({c} AS DOUBLE)) FILTER (WHERE {_present(c)}) AS count,
+       avg(CAST({c} AS DOUBLE)) FILTER (WHERE {_present(c)}) AS mean,
+       stddev_samp(CAST({c} AS DOUBLE)) FILTER (WHERE {_present(c)}) AS std,
+       min(CAST({c} AS DOUBLE)) FILTER (WHERE {_present(c)}) AS min,
+       quantile_cont(CAST({c} AS DOUBLE), 0.25) FILTER (WHERE {_present(c)}) AS q25,
+       quantile_cont(CAST({c} AS DOUBLE), 0.5) FILTER (WHERE {_present(c)}) AS q50,
+       quantile_cont(CAST({c} AS DOUBLE), 0.75) FILTER (WHERE {_present(c)}) AS q75,
+       max(CAST({c} AS DOUBLE)) FILTER (WHERE {_present(c)}) AS max
+FROM parcel_snapshots GROUP BY snapshot_year"""
     for c in PROFILED_COLUMNS
 )
 

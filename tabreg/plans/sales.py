@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.operators.prepare import prepared_rows
+from tabreg.schema import PREPARED_COLUMNS
 from tabreg.sources.tables import parcel_sales, parcel_snapshots
 
 SNAPSHOT_ATTRIBUTES = ["taxvaluedollarcnt", "calculatedfinishedsquarefeet", "yearbuilt", "regionidzip"]
@@ -86,3 +88,18 @@ def logerror_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("logerror").alias("mean_logerror"),
         F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
     )
+
+
+def sale_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for a log-error model: each sale with its parcel's prepared row of the sale
+    file's year (13 columns, the assessed value among them) and the sale's log error as label.
+
+    Both sides are keyed by ``(parcelid, year)``; sales without a prepared row of that year are
+    left out, and a sale matching several prepared rows (repeats or corrections) pairs with each.
+    """
+    sales = parcel_sales(spark, tables_dir).select(
+        "parcelid", F.col("file_year").alias("snapshot_year"), "transactiondate", "logerror"
+    )
+    prepared = prepared_rows(parcel_snapshots(spark, tables_dir))
+    joined = sales.join(prepared, on=["parcelid", "snapshot_year"], how="inner")
+    return joined.select("parcelid", "snapshot_year", "transactiondate", *PREPARED_COLUMNS, "logerror")

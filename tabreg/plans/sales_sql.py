@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from tabreg.plans.parcels_sql import PREPARED_ROWS_SQL
 from tabreg.plans.sqltext import nan_safe
+from tabreg.schema import PREPARED_COLUMNS
 
 SALES_ORPHANS_SQL = """
 SELECT parcelid, count(*) AS sales, min(transactiondate) AS first_date,
@@ -44,8 +46,16 @@ FROM parcel_sales s JOIN zips z ON z.parcelid = s.parcelid AND z.snapshot_year =
 GROUP BY z.regionidzip
 """
 
+SALE_TRAINING_ROWS_SQL = f"""
+SELECT s.parcelid, p.snapshot_year, s.transactiondate,
+       {", ".join(f"p.{c}" for c in PREPARED_COLUMNS)}, s.logerror
+FROM parcel_sales s JOIN ({PREPARED_ROWS_SQL}) p
+  ON p.parcelid = s.parcelid AND p.snapshot_year = s.file_year
+"""
+
 # Every statement tests NaN through the value text (see ``nan_safe``).
 SALES_ORPHANS_SQL = nan_safe(SALES_ORPHANS_SQL)
 SALES_WITH_PARCELS_SQL = nan_safe(SALES_WITH_PARCELS_SQL)
 LATEST_SALE_SQL = nan_safe(LATEST_SALE_SQL)
 LOGERROR_BY_ZIP_SQL = nan_safe(LOGERROR_BY_ZIP_SQL)
+SALE_TRAINING_ROWS_SQL = nan_safe(SALE_TRAINING_ROWS_SQL)
