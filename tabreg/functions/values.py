@@ -38,11 +38,6 @@ def all_present(df: DataFrame, names: list[str]) -> Column:
     return cond
 
 
-def nan_to_null(c: Column) -> Column:
-    """NaN becomes NULL; other values pass through."""
-    return F.when(~F.isnan(c), c)
-
-
 def trim_ws(c: Column) -> Column:
     """Trim white space from both ends of a string (no regular expression involved)."""
     return F.btrim(c, F.lit(WHITE_SPACE))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.encoding import (
@@ -18,7 +18,7 @@ from tabreg.functions.encoding import (
     one_hot_vocabulary,
 )
 from tabreg.functions.values import all_present
-from tabreg.schema import AC_COLUMN, AC_DEPTH, COUNTY_COLUMN, LABEL, NEURAL_CONTINUOUS
+from tabreg.schema import AC_COLUMN, AC_DEPTH, COUNTY_COLUMN, NEURAL_CONTINUOUS
 
 # A learned vocabulary larger than this is refused: it would not be a code column.
 MAX_VOCABULARY = 100_000
@@ -185,20 +185,7 @@ def assemble_features(
     return kept.select(*out)
 
 
-def presets_frame(spark: SparkSession, specs: dict[str, FeatureSpec]) -> DataFrame:
-    """The specs as a feature_presets-shaped DataFrame (for writing a preset table)."""
-    rows = [
-        (name, pos, s.column, s.kind, s.depth)
-        for name, spec in specs.items()
-        for pos, s in enumerate(spec.slots)
-    ]
-    return spark.createDataFrame(
-        rows, "preset string, position int, column_name string, kind string, depth int"
-    )
-
-
 __all__ = [
-    "LABEL",
     "FeatureSlot",
     "FeatureSpec",
     "Vocabulary",

@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 # Partition index bits used by monotonically_increasing_id.
 _ID_SHIFT = 33
-# A side table with at most this many rows is broadcast; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
 # Group domains up to this size count as "few groups" for the side tables below.
 FEW_GROUPS = 100_000
 
@@ -37,11 +35,6 @@ def _num_partitions(df: DataFrame, requested: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``side`` only after checking that its row count is within ``limit``."""
-    return F.broadcast(side) if side.count() <= limit else side
-
-
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],

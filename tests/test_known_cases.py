@@ -271,3 +271,30 @@ def test_text_lines_feed_the_snapshot_parsers(spark, scratch, sf001):
     from_files = header_scan(read_text_lines(spark, folder))
     from_table = raw_snapshots.scan_snapshot_header(spark, sf001)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_csv_readers_round_trip_clean_files(spark, scratch, sf001):
+    import pandas as pd
+
+    from tabreg.schema import SNAPSHOT_NAMES
+    from tabreg.sources.csv_io import read_csv_by_header, read_csv_inferred, read_text_lines
+    from tabreg.sources.snapshot_text import header_scan
+    from tests import bruteforce as bf
+
+    lines = pd.read_parquet(f"{sf001}/snapshot_lines.parquet")
+    good = [
+        bf.strip_cr(t) for t in lines.line
+        if not bf.is_blank(bf.strip_cr(t)) and len(bf.fields(bf.strip_cr(t))) == 58
+        and bf.strip_cr(t) != SNAPSHOT_HEADER
+    ]
+    folder = os.path.join(scratch, "clean")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "properties.csv"), "w", newline="") as f:
+        f.write(SNAPSHOT_HEADER + "\n" + "\n".join(good) + "\n")
+    by_header = read_csv_by_header(spark, folder)
+    assert by_header.columns == SNAPSHOT_NAMES
+    expected = header_scan(read_text_lines(spark, folder)).drop("file_name", "line_no")
+    assert sorted(map(tuple, by_header.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    inferred = read_csv_inferred(spark, folder)
+    assert inferred.count() == len(good)
+    assert dict(inferred.dtypes)["parcelid"] in ("int", "bigint")
