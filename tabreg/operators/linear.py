@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Descent defaults of the reference linear job: step 1, up to 200 iterations, tolerance 0.001.
+# Descent settings of the linear job: step 1, up to 200 iterations, tolerance 0.001.
 GD_ITERATIONS = 200
 GD_STEP = 1.0
 GD_TOLERANCE = 0.001
@@ -189,7 +189,7 @@ def fit_descent(
     l2: float = 0.0,
     tolerance: float = GD_TOLERANCE,
 ) -> tuple[LinearModel, list[np.ndarray]]:
-    """The reference descent on ``(features, label)`` rows; returns the model and the trace."""
+    """The 200-step full-batch descent on ``(features, label)`` rows; returns the model and trace."""
     d = len(feature_names)
     g, b, n = _collect_moments(df, d)
     trace = descent_trace(g, b, n, iterations, step, l2, tolerance)

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from tabreg.operators import schedule
 from tabreg.session import ensure_checkpoint_dir
 
-# Network shape and optimiser settings of the reference neural job.
+# Network shape and optimiser settings of the neural job: four ReLU layers, Adam, batches of 200.
 HIDDEN = (100, 200, 100, 20)
 LEARNING_RATE = 0.0001
 BATCH_SIZE = 200

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the raw-text and linear jobs, used as references in the tests."""
+"""Plain-Python versions of the raw-text and linear jobs, giving the expected results in tests."""
 
 from __future__ import annotations
 
