@@ -74,7 +74,10 @@ def daily_counts_stream(
     once arrivals have passed the day's deadline (its count can no longer change).
     """
     sales = read_parquet_stream(spark, source, max_files)
-    deadline = F.to_timestamp(F.date_add(F.col("transactiondate"), ON_TIME_DAYS))
+    # The deadline takes the arrival column's own timestamp type, so the comparison does not
+    # depend on the session time zone.
+    arrival_type = sales.schema["loaded_at"].dataType
+    deadline = F.date_add(F.col("transactiondate"), ON_TIME_DAYS).cast(arrival_type)
     on_time = F.col("loaded_at") < deadline
     per_day = sales.groupBy("transactiondate").agg(
         F.count_if(on_time).alias("sales"),
@@ -90,8 +93,9 @@ def daily_counts_stream(
     )
     drain(writer)
     days = latest_per_key(spark, log, ["transactiondate"])
-    now = days.agg(F.max("last_arrival")).first()[0]
-    closed = F.to_timestamp(F.date_add(F.col("transactiondate"), ON_TIME_DAYS)) <= F.lit(now)
+    latest = days.agg(F.max("last_arrival")).first()[0]
+    closed_at = F.date_add(F.col("transactiondate"), ON_TIME_DAYS).cast(arrival_type)
+    closed = closed_at <= F.lit(latest).cast(arrival_type)
     return days.select(
         "transactiondate",
         F.col("sales").cast("bigint").alias("sales"),

@@ -298,3 +298,15 @@ def test_csv_readers_round_trip_clean_files(spark, scratch, sf001):
     inferred = read_csv_inferred(spark, folder)
     assert inferred.count() == len(good)
     assert dict(inferred.dtypes)["parcelid"] in ("int", "bigint")
+
+
+def test_prepare_replaces_each_years_output(spark, scratch, sf001):
+    from tabreg.plans import parcels
+
+    out = os.path.join(scratch, "prepared")
+    first = parcels.prepare_snapshots(spark, sf001, out).count()
+    parcels.prepare_snapshots(spark, sf001, out).count()
+    train = spark.read.csv(f"{out}/train", inferSchema=True)
+    test = spark.read.csv(f"{out}/test", inferSchema=True)
+    assert train.count() + test.count() == first
+    assert len(train.columns) == 13 and len(test.columns) == 13
