@@ -185,6 +185,13 @@ def assemble_features(
     return kept.select(*out)
 
 
+def labeled_vectors(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
+    """``(label, features)`` with the features as an MLlib dense vector, for ``pyspark.ml``."""
+    from pyspark.ml.functions import array_to_vector
+
+    return df.select(F.col(label).alias("label"), array_to_vector(F.col(features)).alias("features"))
+
+
 __all__ = [
     "FeatureSlot",
     "FeatureSpec",
@@ -192,6 +199,7 @@ __all__ = [
     "assemble_features",
     "expand_columns",
     "fit_vocabulary",
+    "labeled_vectors",
     "neural_features",
     "read_specs",
     "spec_complete",

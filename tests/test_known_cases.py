@@ -310,3 +310,28 @@ def test_prepare_replaces_each_years_output(spark, scratch, sf001):
     test = spark.read.csv(f"{out}/test", inferSchema=True)
     assert train.count() + test.count() == first
     assert len(train.columns) == 13 and len(test.columns) == 13
+
+
+def test_keyed_and_seeded_samples_and_splits(spark):
+    from tabreg.functions.hashing import unit_hash
+    from tabreg.operators.sampling import sample_rows, split_rows
+
+    df = spark.range(2000).select((F.col("id") % 700).alias("k"), F.col("id"))
+    parts = split_rows(df, (0.7, 0.2, 0.1), seed=16, key="k")
+    ids = [sorted(r.id for r in p.collect()) for p in parts]
+    assert sorted(sum(ids, [])) == list(range(2000))
+    keys = [set(r.k for r in p.collect()) for p in parts]
+    assert not (keys[0] & keys[1]) and not (keys[1] & keys[2]) and not (keys[0] & keys[2])
+    sampled = sample_rows(df, 0.1, seed=16, key="k")
+    assert sampled.count() == df.where(unit_hash("sample:16:", F.col("k")) < 0.1).count()
+    two = split_rows(df, (0.8, 0.2), seed=5)
+    assert two[0].count() + two[1].count() == 2000
+    assert sample_rows(df, 0.5, seed=3).count() == sample_rows(df, 0.5, seed=3).count()
+
+
+def test_labeled_vectors(spark):
+    from tabreg.operators.features import labeled_vectors
+
+    df = spark.createDataFrame([(1.0, [2.0, 3.0])], "label double, features array<double>")
+    row = labeled_vectors(df).first()
+    assert row.label == 1.0 and list(row.features) == [2.0, 3.0]
