@@ -150,14 +150,18 @@ def neural_config_comparison(
     )
 
 
-def neural_holdout_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and score the full job, then summarise the 2017 relative errors (as after each run)."""
+def neural_holdout_error_report(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+) -> DataFrame:
+    """Train and score the full job, store its result run, then summarise the run's relative
+    errors (as the project does after each run).
+
+    The report reads the stored run, so the network scores each test row once however many
+    aggregations the summary needs.
+    """
     result, test = train_network(spark, tables_dir, FULL)
-    scored = test.select(
-        F.lit("holdout").alias("run"), result.model.predict("features").alias("predict"),
-        F.col("label").alias("fact"),
-    )
-    errors = evaluate.with_errors(scored)
+    _, stored = _score_and_store(spark, result.model, test, run_name(FULL), results_dir)
+    errors = evaluate.with_errors(stored.select(F.lit("holdout").alias("run"), "predict", "fact"))
     summary = evaluate.value_summary(errors, ["run"], "rel_error")
     sizes = errors.groupBy("run").agg(evaluate.kept_rows(F.count(F.lit(1))).alias("kept"))
     out = join_on_keys(summary, sizes, ["run"], "left")
