@@ -16,7 +16,7 @@ from tabreg.operators.features import fit_vocabulary, neural_features
 from tabreg.operators.prepare import prepared_rows, split_by_snapshot
 from tabreg.operators.ranking import join_on_keys
 from tabreg.schema import COUNTY_COLUMN, LABEL
-from tabreg.session import work_dir
+from tabreg.session import ensure_checkpoint_dir, work_dir
 from tabreg.sources.csv_io import write_prediction_run
 from tabreg.sources.tables import parcel_snapshots
 
@@ -60,8 +60,15 @@ def _results_root(spark: SparkSession, results_dir: str | None) -> str:
 def _score_and_store(
     spark: SparkSession, model: mlp.MLPModel, test: DataFrame, name: str, results_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Score the test rows, store them as result run ``name``; return scored and stored rows."""
-    scored = test.select("parcelid", model.predict("features").alias("predict"), F.col("label").alias("fact"))
+    """Score the test rows, store them as result run ``name``; return scored and stored rows.
+
+    The scored rows (three small columns) are checkpointed, so the network scores each row once
+    for both the stored run and the returned rows.
+    """
+    ensure_checkpoint_dir(spark)
+    scored = test.select(
+        "parcelid", model.predict("features").alias("predict"), F.col("label").alias("fact")
+    ).checkpoint(eager=True)
     root = _results_root(spark, results_dir)
     path = write_prediction_run(scored, root, name)
     stored = spark.read.schema("predict double, fact double").csv(path)
