@@ -54,7 +54,9 @@ def train_network(
 
 
 def _results_root(spark: SparkSession, results_dir: str | None) -> str:
-    return results_dir or work_dir(spark, "result-runs", fresh=False)
+    """The folder of result runs: the given one, or one per Spark application by default."""
+    app = spark.sparkContext.applicationId
+    return results_dir or work_dir(spark, f"result-runs-{app}", fresh=False)
 
 
 def _score_and_store(
