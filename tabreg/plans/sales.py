@@ -103,3 +103,25 @@ def sale_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = prepared_rows(parcel_snapshots(spark, tables_dir))
     joined = sales.join(prepared, on=["parcelid", "snapshot_year"], how="inner")
     return joined.select("parcelid", "snapshot_year", "transactiondate", *PREPARED_COLUMNS, "logerror")
+
+
+# Days after a sale's day during which its label is on time (it must arrive before day 31).
+ON_TIME_DAYS = 31
+
+
+def logerror_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of sale: sales, late labels, mean and mean absolute log error of all labels.
+
+    A label is late when it arrived (``loaded_at``) on or after the start of day 31 after its
+    sale day. Repeated rows count each. One partial aggregation keyed by month.
+    """
+    sales = parcel_sales(spark, tables_dir)
+    arrival_type = sales.schema["loaded_at"].dataType
+    deadline = F.date_add(F.col("transactiondate"), ON_TIME_DAYS).cast(arrival_type)
+    month = F.trunc(F.col("transactiondate"), "month").alias("month")
+    return sales.groupBy(month).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(F.col("loaded_at") >= deadline).cast("bigint").alias("late"),
+        F.avg("logerror").alias("mean_logerror"),
+        F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
+    )

@@ -53,9 +53,17 @@ FROM parcel_sales s JOIN ({PREPARED_ROWS_SQL}) p
   ON p.parcelid = s.parcelid AND p.snapshot_year = s.file_year
 """
 
+LOGERROR_BY_MONTH_SQL = """
+SELECT date_trunc('month', transactiondate)::DATE AS month, count(*) AS sales,
+       count(*) FILTER (WHERE loaded_at >= CAST(transactiondate + INTERVAL 31 DAY AS TIMESTAMP)) AS late,
+       avg(logerror) AS mean_logerror, avg(abs(logerror)) AS mean_abs_logerror
+FROM parcel_sales GROUP BY 1
+"""
+
 # Every statement tests NaN through the value text (see ``nan_safe``).
 SALES_ORPHANS_SQL = nan_safe(SALES_ORPHANS_SQL)
 SALES_WITH_PARCELS_SQL = nan_safe(SALES_WITH_PARCELS_SQL)
 LATEST_SALE_SQL = nan_safe(LATEST_SALE_SQL)
 LOGERROR_BY_ZIP_SQL = nan_safe(LOGERROR_BY_ZIP_SQL)
 SALE_TRAINING_ROWS_SQL = nan_safe(SALE_TRAINING_ROWS_SQL)
+LOGERROR_BY_MONTH_SQL = nan_safe(LOGERROR_BY_MONTH_SQL)
