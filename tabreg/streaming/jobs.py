@@ -8,6 +8,7 @@ and return the sink table as a DataFrame; calling them again with the same ``out
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,40 @@ def stream_sales_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
     return dedup_sales_stream(spark, table_path(tables_dir, "parcel_sales"), out_dir)
 
 
+def _closed_days_writer(spark: SparkSession, log: str, closed_root: str, arrival_type):
+    """``foreachBatch`` function: upsert the batch's day counts, then emit the days that closed.
+
+    A day closes once arrivals pass its deadline; from then on its on-time count cannot change.
+    Each closed day is written once, under the batch that closed it; a replayed batch rewrites
+    only its own folders, so nothing is emitted twice.
+    """
+    write_log = upsert_log_writer(log)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_log(batch, batch_id)
+        days = latest_per_key(spark, log, ["transactiondate"])
+        latest = days.agg(F.max("last_arrival")).first()[0]
+        deadline = F.date_add(F.col("transactiondate"), ON_TIME_DAYS).cast(arrival_type)
+        closed = days.where(deadline <= F.lit(latest).cast(arrival_type))
+        earlier = _earlier_batches(spark, closed_root, batch_id)
+        if earlier is not None:
+            closed = closed.join(earlier.select("transactiondate"), "transactiondate", "left_anti")
+        closed.write.mode("overwrite").parquet(f"{closed_root}/batch_id={batch_id:012d}")
+
+    return write
+
+
+def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Rows written under ``root`` by batches before ``batch_id`` (None before the first)."""
+    if batch_id == 0:
+        return None
+    try:
+        written = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    return written.where(F.col("batch_id") < batch_id)
+
+
 def daily_counts_stream(
     spark: SparkSession, source: str, out_dir: str, max_files: int | None = None
 ) -> DataFrame:
@@ -70,8 +105,9 @@ def daily_counts_stream(
 
     A label is on time when it arrives (``loaded_at``) before the start of day 31 after its sale
     day; later labels are counted in ``late`` rather than dropped. Each micro-batch upserts the
-    changed days into a log; the result is the newest version of every day, with ``closed`` true
-    once arrivals have passed the day's deadline (its count can no longer change).
+    changed days into a log and appends the days that have just closed (their count can no
+    longer change) to ``out_dir/closed_days``, each day once. Returns the newest version of
+    every day, with ``closed`` true once arrivals have passed the day's deadline.
     """
     sales = read_parquet_stream(spark, source, max_files)
     # The deadline takes the arrival column's own timestamp type, so the comparison does not
@@ -88,7 +124,7 @@ def daily_counts_stream(
     log = f"{out_dir}/daily_log"
     writer = (
         per_day.writeStream.outputMode("update")
-        .foreachBatch(upsert_log_writer(log))
+        .foreachBatch(_closed_days_writer(spark, log, f"{out_dir}/closed_days", arrival_type))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
     )
     drain(writer)

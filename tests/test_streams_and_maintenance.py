@@ -57,6 +57,8 @@ def test_daily_counts_stream_counts_late_rows_apart(spark, scratch):
     assert d0.closed is True
     d40 = days[dt.date(2016, 2, 10)]
     assert (d40.sales, d40.late, d40.closed) == (1, 0, False)
+    closed = spark.read.parquet(os.path.join(out, "closed_days")).collect()
+    assert [(r.transactiondate, r.sales) for r in closed] == [(dt.date(2016, 1, 1), 3)]
 
 
 def test_scoring_stream_resumes(spark, scratch):
