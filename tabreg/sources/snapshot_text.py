@@ -23,7 +23,6 @@ from tabreg.functions.values import (
     trim_ws,
 )
 from tabreg.schema import (
-    LABEL,
     LABEL_POSITION,
     LINEAR_FEATURE_POSITIONS,
     N_SNAPSHOT_FIELDS,
