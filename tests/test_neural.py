@@ -163,3 +163,18 @@ def test_result_runs_are_replaced_one_at_a_time(spark, scratch):
     write_prediction_run(b, scratch, "run_a")
     runs = read_result_runs(spark, scratch).groupBy("run").agg(F.count("*").alias("n")).collect()
     assert {r.run: r.n for r in runs} == {"run_a": 2, "run_b": 2}
+
+
+def test_returned_layers_beat_the_mean_on_training_rows(spark, sf001):
+    layers = sorted(neural.mlp_fit_weights(spark, sf001).collect(), key=lambda r: r.layer)
+    assert [(r.inputs, r.outputs) for r in layers][1:] == [(100, 200), (200, 100), (100, 20), (20, 1)]
+    weights = [np.array(r.weights).reshape(r.inputs, r.outputs) for r in layers]
+    biases = [np.array(r.bias) for r in layers]
+    assert all(np.isfinite(w).all() for w in weights + biases)
+    rows = duck(sf001).execute(
+        "SELECT features, label FROM (" + NEURAL_FEATURES_SQL + ") WHERE snapshot_year = 2016"
+    ).fetchall()
+    x = np.array([r[0] for r in rows])
+    y = np.array([r[1] for r in rows])
+    predict = mlp.forward(weights, biases, x)
+    assert math.sqrt(np.mean((predict - y) ** 2)) < y.std()
