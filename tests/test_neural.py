@@ -178,3 +178,16 @@ def test_returned_layers_beat_the_mean_on_training_rows(spark, sf001):
     y = np.array([r[1] for r in rows])
     predict = mlp.forward(weights, biases, x)
     assert math.sqrt(np.mean((predict - y) ** 2)) < y.std()
+
+
+def test_training_loss_falls_and_configs_compare(spark, sf001, scratch):
+    losses = sorted(neural.training_loss_by_epoch(spark, sf001).collect(), key=lambda r: r.epoch)
+    assert [r.epoch for r in losses] == list(range(1, 11))
+    assert all(math.isfinite(r.loss) and r.loss > 0 for r in losses)
+    assert losses[-1].loss < losses[0].loss
+    assert len({r.rows for r in losses}) == 1
+    configs = {r.config: r for r in neural.neural_config_comparison(spark, sf001, scratch).collect()}
+    assert set(configs) == {"full", "trial"}
+    assert (configs["trial"].epochs, configs["trial"].batch_size) == (1, 100)
+    for r in configs.values():
+        assert math.isfinite(r.rmse) and math.isfinite(r.q50_rel_error)
