@@ -24,10 +24,12 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     task. Large inputs already have many more splits than cores and pass through unchanged, so
     the extra round-robin shuffle only ever moves small data.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: keep the scan as it is
+        return df
+    return df.repartition(wanted) if splits < wanted else df
 
 
 def snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
