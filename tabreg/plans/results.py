@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.functions.errors import run_name
+from tabreg.functions.errors import run_name, value_band
 from tabreg.operators import evaluate
 from tabreg.operators.ranking import join_on_keys, quantiles_at_ranks, rank_within
 from tabreg.sources.tables import prediction_runs
@@ -20,14 +20,6 @@ RUN = ["file_name"]
 ROW_TIEBREAK = ["file_name", "predict", "fact"]
 APPROX_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 APPROX_ACCURACY = 10_000
-# Bands of the true assessed value: label and upper bound (dollars).
-VALUE_BANDS = [
-    ("<100k", 100_000),
-    ("100k-250k", 250_000),
-    ("250k-500k", 500_000),
-    ("500k-1m", 1_000_000),
-    (">=1m", None),
-]
 
 
 def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,26 +90,13 @@ def error_report_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _band() -> F.Column:
-    fact = F.col("fact")
-    out = None
-    for label, upper in VALUE_BANDS:
-        if upper is None:
-            out = out.otherwise(F.lit(label))
-        elif out is None:
-            out = F.when(fact < upper, F.lit(label))
-        else:
-            out = out.when(fact < upper, F.lit(label))
-    return out
-
-
 def error_by_value_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and band of true value: rows, median relative error, mean absolute error."""
     runs = prediction_runs(spark, tables_dir)
     ok = runs.where((F.col("fact") > 0) & ~F.isnan("predict"))
     rows = ok.select(
         "file_name",
-        _band().alias("band"),
+        value_band(F.col("fact")).alias("band"),
         "predict",
         "fact",
         (F.abs(F.col("predict") - F.col("fact")) / F.col("fact")).alias("rel_error"),

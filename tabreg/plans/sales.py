@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.functions.errors import value_band
 from tabreg.operators.prepare import prepared_rows
 from tabreg.schema import PREPARED_COLUMNS
 from tabreg.sources.tables import parcel_sales, parcel_snapshots
@@ -125,3 +126,27 @@ def logerror_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("logerror").alias("mean_logerror"),
         F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
     )
+
+
+def logerror_by_value_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band of assessed value: sales, mean and mean absolute log error of the estimate.
+
+    A sale takes its parcel's assessed value in the snapshot of the sale file's year (the
+    largest present value when the year lists the parcel more than once); sales without such a
+    value are left out, and repeated sale rows count each. The values are aggregated per
+    ``(parcelid, year)`` first, so the join meets one row per parcel and year.
+    """
+    value = F.col("taxvaluedollarcnt")
+    values = (
+        parcel_snapshots(spark, tables_dir)
+        .where(value.isNotNull() & ~F.isnan(value))
+        .groupBy("parcelid", F.col("snapshot_year").alias("file_year"))
+        .agg(F.max(value).alias("value"))
+    )
+    sales = parcel_sales(spark, tables_dir).select("parcelid", "file_year", "logerror")
+    matched = sales.join(values, on=["parcelid", "file_year"], how="inner")
+    return matched.groupBy(value_band(F.col("value")).alias("band")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.avg("logerror").alias("mean_logerror"),
+        F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
+    )

@@ -60,6 +60,21 @@ SELECT date_trunc('month', transactiondate)::DATE AS month, count(*) AS sales,
 FROM parcel_sales GROUP BY 1
 """
 
+LOGERROR_BY_VALUE_BAND_SQL = """
+WITH v AS (
+  SELECT parcelid, snapshot_year, max(taxvaluedollarcnt) AS value
+  FROM parcel_snapshots
+  WHERE taxvaluedollarcnt IS NOT NULL AND NOT isnan(taxvaluedollarcnt)
+  GROUP BY parcelid, snapshot_year
+)
+SELECT CASE WHEN v.value < 100000 THEN '<100k' WHEN v.value < 250000 THEN '100k-250k'
+            WHEN v.value < 500000 THEN '250k-500k' WHEN v.value < 1000000 THEN '500k-1m'
+            ELSE '>=1m' END AS band,
+       count(*) AS sales, avg(s.logerror) AS mean_logerror, avg(abs(s.logerror)) AS mean_abs_logerror
+FROM parcel_sales s JOIN v ON v.parcelid = s.parcelid AND v.snapshot_year = s.file_year
+GROUP BY 1
+"""
+
 # Every statement tests NaN through the value text (see ``nan_safe``).
 SALES_ORPHANS_SQL = nan_safe(SALES_ORPHANS_SQL)
 SALES_WITH_PARCELS_SQL = nan_safe(SALES_WITH_PARCELS_SQL)
@@ -67,3 +82,4 @@ LATEST_SALE_SQL = nan_safe(LATEST_SALE_SQL)
 LOGERROR_BY_ZIP_SQL = nan_safe(LOGERROR_BY_ZIP_SQL)
 SALE_TRAINING_ROWS_SQL = nan_safe(SALE_TRAINING_ROWS_SQL)
 LOGERROR_BY_MONTH_SQL = nan_safe(LOGERROR_BY_MONTH_SQL)
+LOGERROR_BY_VALUE_BAND_SQL = nan_safe(LOGERROR_BY_VALUE_BAND_SQL)

@@ -47,6 +47,7 @@ CASES = [
     (sales.logerror_by_zip, sales_sql.LOGERROR_BY_ZIP_SQL),
     (sales.sale_training_rows, sales_sql.SALE_TRAINING_ROWS_SQL),
     (sales.logerror_by_month, sales_sql.LOGERROR_BY_MONTH_SQL),
+    (sales.logerror_by_value_band, sales_sql.LOGERROR_BY_VALUE_BAND_SQL),
     (streaming.stream_sales_dedup, streaming_sql.DISTINCT_SALES_SQL),
     (streaming.stream_sales_daily_counts, streaming_sql.DAILY_SALES_SQL),
     (streaming.stream_run_metrics, streaming_sql.RUN_METRICS_SQL),
