@@ -33,6 +33,7 @@ def _line(n_fields: int, first: str = "1") -> str:
 
 
 def test_valid_records_keep_only_58_field_rows(spark):
+    # Made-up lines for the test: headers, blanks and rows of 57, 58 and 59 fields.
     lines = [
         SNAPSHOT_HEADER,
         SNAPSHOT_HEADER,
@@ -51,6 +52,7 @@ def test_valid_records_keep_only_58_field_rows(spark):
 
 
 def test_quoted_field_with_doubled_quote_and_comma(spark):
+    # A made-up record whose zoning field holds a quote and a comma.
     fields = ["1"] * 58
     fields[34] = '"a""b,c"'
     df = spark.createDataFrame([(",".join(fields) + "\r",)], "line string")
@@ -121,6 +123,7 @@ def test_expand_columns_splices_in_place(spark):
 
 
 def test_numeric_shards_ignore_markers_and_empty_parts(spark, scratch):
+    # Made-up shard files: a marker, an empty part, parts of one and two rows, a non-csv file.
     folder = os.path.join(scratch, "shards")
     os.makedirs(folder)
     with open(os.path.join(folder, "_SUCCESS"), "w"):
@@ -240,6 +243,7 @@ def test_vocabulary_dataclass_seen(spark):
 def test_text_lines_reader_numbers_lines_per_file(spark, scratch):
     from tabreg.sources.csv_io import read_text_lines
 
+    # Made-up text files for the test.
     folder = os.path.join(scratch, "files")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w") as f:

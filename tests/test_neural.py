@@ -62,6 +62,7 @@ def test_fixed_weight_predictions_at_scale(spark, sf001):
 
 
 def _tiny_training_set(spark, n=400, seed=5):
+    """A made-up regression set (three features, a known nonlinear label) for the tests."""
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
     y = 2.0 * x[:, 0] - x[:, 1] + 0.5 * x[:, 2] ** 2 + 10.0

@@ -18,6 +18,7 @@ SALES_SCHEMA = "parcelid long, logerror double, transactiondate date, file_year
 
 
 def _sale(pid, err, day, arrived_days_later, year=2016):
+    """A made-up sale label for the tests."""
     d = dt.date(2016, 1, 1) + dt.timedelta(days=day)
     return (pid, err, d, year, dt.datetime.combine(d, dt.time(12)) + dt.timedelta(days=arrived_days_later))
 
@@ -85,6 +86,7 @@ def test_run_metrics_stream_counts_files_without_valid_rows(spark, scratch):
     source = os.path.join(scratch, "in")
     out = os.path.join(scratch, "out")
     schema = "file_name string, predict double, fact double"
+    # Made-up prediction lines for the test.
     spark.createDataFrame([("a.csv", 1.0, 2.0), ("b.csv", float("nan"), 1.0)], schema).write.parquet(f"{source}/1")
     streaming.run_metrics_stream(spark, source, out)
     spark.createDataFrame([("a.csv", 4.0, 2.0), ("b.csv", 1.0, None)], schema).write.parquet(f"{source}/2")
