@@ -339,3 +339,21 @@ def test_labeled_vectors(spark):
     df = spark.createDataFrame([(1.0, [2.0, 3.0])], "label double, features array<double>")
     row = labeled_vectors(df).first()
     assert row.label == 1.0 and list(row.features) == [2.0, 3.0]
+
+
+def test_distribution_summary_keeps_empty_groups(spark):
+    from tabreg.operators.profile import distribution_summary
+
+    # Made-up rows: column b has no value at all in 2017.
+    rows = [(2016, 1.0, 5.0), (2016, 3.0, float("nan")), (2016, 2.0, 7.0), (2017, 4.0, None)]
+    df = spark.createDataFrame(rows, "snapshot_year int, a double, b double")
+    got = {(r.snapshot_year, r.column_name): r for r in distribution_summary(df, ["a", "b"], ["snapshot_year"]).collect()}
+    assert set(got) == {(2016, "a"), (2016, "b"), (2017, "a"), (2017, "b")}
+    a16 = got[(2016, "a")]
+    assert (a16["count"], a16.q25, a16.q50, a16.q75) == (3, 1.5, 2.0, 2.5)
+    b16 = got[(2016, "b")]
+    assert (b16["count"], b16["min"], b16["max"], b16.q50) == (2, 5.0, 7.0, 6.0)
+    b17 = got[(2017, "b")]
+    assert b17["count"] == 0 and b17.mean is None and b17.q50 is None and b17["max"] is None
+    a17 = got[(2017, "a")]
+    assert a17["count"] == 1 and a17.std is None and a17.q25 == 4.0
