@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tabreg.plans import linear_jobs, parcels, raw_snapshots, results, sales
+from tests.compare import normalise
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
 # The per-county fit solves each group's small system with NumPy on the executors.
@@ -32,3 +33,17 @@ def test_no_python_in_plan(spark, name, job):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), f"{name} runs Python: {plan[:400]}"
+
+
+@pytest.mark.parametrize("job", [parcels.split_train_test, results.error_ranks, results.error_report_summary,
+                                 parcels.sample_parcels])
+def test_results_do_not_depend_on_partitioning(spark, sf001, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = normalise(job(spark, sf001).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = normalise(job(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
