@@ -47,3 +47,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_code_indicators_sum_to_one(spark, sf001):
+    from pyspark.sql import functions as F
+
+    onehot = parcels.one_hot_ac_code(spark, sf001)
+    sums = onehot.select(F.aggregate("ac_onehot", F.lit(0.0), lambda acc, x: acc + x).alias("s"))
+    assert sums.where(F.col("s") != 1.0).count() == 0
+    assert onehot.count() == spark.read.parquet(f"{sf001}/parcel_snapshots.parquet").count()
