@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabreg.session import ensure_checkpoint_dir
+
 # Partition index bits used by monotonically_increasing_id.
 _ID_SHIFT = 33
 # Group domains up to this size count as "few groups" for the side tables below.
@@ -55,6 +57,7 @@ def rank_within(
     """
     group_cols = list(group_cols)
     tb_cols = list(tiebreak) if tiebreak else [*group_cols, value_col, *keep]
+    ensure_checkpoint_dir(df.sparkSession)
     value = F.col(value_col)
     order = [*[F.col(c).asc_nulls_last() for c in group_cols], value.asc_nulls_last(),
              F.col("_tb").asc()]
@@ -65,6 +68,8 @@ def rank_within(
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_id"), _ID_SHIFT))
+        .drop("_tb")
+        .checkpoint()
     )
     parts = numbered.groupBy("_part", *group_cols).agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_c")
