@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm.text import SPACE, ascii_lower, column, let, unused
+from tabreg.llm.text import SPACE, ascii_lower, checkpointed, column, let, unused
 from tabreg.sources.tables import read_table
 
 
@@ -45,7 +45,8 @@ def drop_shared_lines(
     )
     # Two different ids exist exactly when the smallest and the largest differ.
     many = F.min(doc) < F.max(doc) if min_docs == 2 else F.count_distinct(doc) >= min_docs
-    shared = (
+    # Written first, so that the join below can split the rows of a very common line.
+    shared = checkpointed(
         lines.groupBy("h1", "h2").agg(F.min(doc).alias("first"), many.alias("many"))
         .where("many").drop("many")
     )
