@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after a separating comma: either a double-quoted field (a doubled quote inside stands
-# for one quote) that ends at a comma or the end of the line, or any text without a comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# for one quote) that ends at a comma or the end of the line, or any text without a comma. The
+# quantifiers are possessive: the match never backtracks, so a field may be of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def strip_cr(line: Column) -> Column:
