@@ -107,7 +107,7 @@ def trim_curve(
     """
     by = list(by)
     sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    joined = join_on_keys(ranked, F.broadcast(sizes), by)
+    joined = join_on_keys(ranked, sizes, by)
     return joined.where(F.col("position") < kept_rows(F.col("_n"), keep_percent)).drop("_n")
 
 
@@ -124,7 +124,7 @@ def trim_stats(
     sizes = values.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.isnan(v)).alias("nan_rows")
     ).withColumn("kept", kept_rows(F.col("n"), keep_percent))
-    cut = join_on_keys(ranked, F.broadcast(sizes.select(*by, "kept")), by).where(
+    cut = join_on_keys(ranked, sizes.select(*by, "kept"), by).where(
         F.col("position") == F.col("kept") - 1
     ).select(*by, v.alias("cut_value"))
     out = join_on_keys(sizes, cut, by, "left")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions.encoding import (
@@ -18,6 +18,7 @@ from tabreg.functions.encoding import (
     one_hot_vocabulary,
 )
 from tabreg.functions.values import all_present
+from tabreg.operators.ranking import rank_within
 from tabreg.schema import AC_COLUMN, AC_DEPTH, COUNTY_COLUMN, NEURAL_CONTINUOUS
 
 # A learned vocabulary larger than this is refused: it would not be a code column.
@@ -31,16 +32,15 @@ class VocabularyTooLarge(ValueError):
 def vocabulary_counts(train: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` in ascending order: ``slot``, value, ``rows``.
 
-    The grouped table has one row per distinct value, so numbering it with a single ordered
-    window is cheap; the size is checked by ``fit_vocabulary`` before any value is collected.
+    The values are numbered by the range-partitioned ranking, however many there are.
     """
     counts = (
         train.where(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    slot = (F.row_number().over(Window.orderBy(column)) - 1).cast("int")
-    return counts.select(slot.alias("slot"), F.col(column), F.col("rows"))
+    ranked = rank_within(counts.withColumn("_all", F.lit(0)), ["_all"], column, keep=["rows"])
+    return ranked.select(F.col("position").cast("int").alias("slot"), F.col(column), F.col("rows"))
 
 
 @dataclass(frozen=True)

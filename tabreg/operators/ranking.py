@@ -3,15 +3,17 @@
 A window partitioned by the group would sort each group inside one task, so a run holding 40% of
 the rows would become one 40% task. Instead:
 
-1. Range-partition on ``(group, value, tiebreak)``; the tiebreak is a hash of the row, so a hot
-   group (even one hot value) is cut across many partitions. Sort within partitions.
+1. Range-partition on ``(group, value, tiebreak, row number)``; the tiebreak is a hash of the
+   row, and the row number tells equal rows apart, so a hot group, a hot value and even one
+   repeated row are cut across many partitions. Sort within partitions.
 2. Number the rows in sorted order with ``monotonically_increasing_id`` (partition index in the
    high bits, row index in the low bits): within one partition a group's rows are contiguous.
+   The numbered rows are written to the checkpoint folder, so every later step sees the same cut.
 3. Count rows per ``(partition, group)`` -- a table no larger than partitions + groups -- and turn
    the counts into per-partition offsets with a small window.
 4. ``position = offset + (id − first id of the group in the partition)``.
 
-Everything is JVM-side; the only shuffles are the range exchange and the tiny offset table.
+Everything is JVM-side. No side of a join is broadcast by hint: Spark decides by its size.
 Ascending order puts +inf after every number and NaN after +inf (Spark's float ordering); NULLs
 come last.
 """
@@ -27,8 +29,6 @@ from tabreg.session import ensure_checkpoint_dir
 
 # Partition index bits used by monotonically_increasing_id.
 _ID_SHIFT = 33
-# Group domains up to this size count as "few groups" for the side tables below.
-FEW_GROUPS = 100_000
 
 
 def _num_partitions(df: DataFrame, requested: int | None) -> int:
@@ -44,31 +44,27 @@ def rank_within(
     tiebreak: Sequence[str] | None = None,
     keep: Sequence[str] = (),
     num_partitions: int | None = None,
-    few_groups: bool = True,
 ) -> DataFrame:
     """Add ``position``: the 0-based place of ``value_col`` within its group, ascending.
 
     Equal values are interchangeable; ``tiebreak`` columns (default: the value and group) feed
     the hash that spreads them. Output: group columns, ``keep`` columns, the value, ``position``.
-
-    The offset table has at most ``partitions + groups`` rows. With ``few_groups`` (a group domain
-    known to stay under ``FEW_GROUPS``, such as result runs or column names) it is broadcast;
-    otherwise the join shuffles.
     """
     group_cols = list(group_cols)
     tb_cols = list(tiebreak) if tiebreak else [*group_cols, value_col, *keep]
     ensure_checkpoint_dir(df.sparkSession)
     value = F.col(value_col)
     order = [*[F.col(c).asc_nulls_last() for c in group_cols], value.asc_nulls_last(),
-             F.col("_tb").asc()]
+             F.col("_tb").asc(), F.col("_row").asc()]
     n = _num_partitions(df, num_partitions)
     numbered = (
-        df.select(*group_cols, *keep, value_col, F.xxhash64(*tb_cols).alias("_tb"))
+        df.select(*group_cols, *keep, value_col, F.xxhash64(*tb_cols).alias("_tb"),
+                  F.monotonically_increasing_id().alias("_row"))
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_id"), _ID_SHIFT))
-        .drop("_tb")
+        .drop("_tb", "_row")
         .checkpoint()
     )
     parts = numbered.groupBy("_part", *group_cols).agg(
@@ -81,8 +77,7 @@ def rank_within(
         "_part", *group_cols, "_first",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
     )
-    side = F.broadcast(offsets) if few_groups else offsets
-    joined = join_on_keys(numbered, side, ["_part", *group_cols])
+    joined = join_on_keys(numbered, offsets, ["_part", *group_cols])
     position = (F.col("_offset") + F.col("_id") - F.col("_first")).cast("bigint")
     return joined.select(*group_cols, *keep, value_col, position.alias("position"))
 
@@ -115,7 +110,6 @@ def quantiles_at_ranks(
     value_col: str,
     qs: Sequence[float],
     count_col: str = "count",
-    few_groups: bool = True,
 ) -> DataFrame:
     """Linearly interpolated quantiles from exact ranks.
 
@@ -123,7 +117,6 @@ def quantiles_at_ranks(
     ``0 .. count − 1`` of ``ranked``. For each ``q`` the value is taken at position ``(count−1)·q``,
     interpolating between the neighbours; an upper neighbour of +inf with a non-zero fraction
     gives +inf. Groups with no values get NULL. Output: group columns and ``q<k>`` columns.
-    The per-group table (one row per group) is broadcast when ``few_groups``.
     """
     group_cols = list(group_cols)
     c = F.col(count_col)
@@ -135,9 +128,8 @@ def quantiles_at_ranks(
         spec = spec.withColumn(f"_lo{k}", lo).withColumn(f"_fr{k}", pos - lo)
         spec = spec.withColumn(f"_hi{k}", F.least(F.col(f"_lo{k}") + 1, F.col("_n") - 1))
         picks += [f"_lo{k}", f"_hi{k}"]
-    spec_b = F.broadcast(spec) if few_groups else spec
     r = ranked.alias("r")
-    s = spec_b.alias("s")
+    s = spec.alias("s")
     cond = _null_safe_keys(r, s, group_cols)
     wanted = F.lit(False)
     for p in picks:
@@ -153,7 +145,7 @@ def quantiles_at_ranks(
         aggs.append(F.max(F.when(F.col("_pos") == F.col(p), F.col("_v"))).alias(p))
     picked = hits.groupBy(*group_cols).agg(*aggs)
     out = join_on_keys(
-        spec_b.select(*group_cols, "_n", *[f"_fr{k}" for k in range(len(qs))]),
+        spec.select(*group_cols, "_n", *[f"_fr{k}" for k in range(len(qs))]),
         picked,
         group_cols,
         "left",

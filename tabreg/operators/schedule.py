@@ -35,7 +35,7 @@ def with_occurrence(df: DataFrame, key: str) -> DataFrame:
     Uses the range-partitioned ranking, so a key with very many rows is still spread over tasks.
     """
     others = [c for c in df.columns if c not in (key, "row_id")]
-    ranked = rank_within(df, [key], "row_id", tiebreak=[key, "row_id"], keep=others, few_groups=False)
+    ranked = rank_within(df, [key], "row_id", tiebreak=[key, "row_id"], keep=others)
     return ranked.withColumn("occ", (F.col("position") + 1).cast("int")).drop("position")
 
 
@@ -66,7 +66,9 @@ def assign_batches(
     """
     shard = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(row_id)), F.lit(n_shards)).cast("int")
     digest = row_digest(seed, key, row_id)
-    rn = F.row_number().over(Window.partitionBy("shard").orderBy("_d"))
+    # Equal rows share a digest; their occurrence number, if there is one, fixes their order.
+    order = ["_d", "occ"] if "occ" in df.columns else ["_d"]
+    rn = F.row_number().over(Window.partitionBy("shard").orderBy(*order))
     out = (
         df.withColumn("shard", shard)
         .withColumn("_d", digest)
