@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,32 +61,48 @@ def collapse_year(batch: DataFrame, values: Sequence[str]) -> DataFrame:
 def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a collapsed yearly batch into the current table, keyed by ``parcelid``.
 
-    New parcels are inserted, parcels seen again are replaced, the others are kept. Both sides
-    are keyed by ``parcelid``, so the anti join and the union need one shuffle of each side.
+    New parcels are inserted, parcels seen again are replaced unless the table has them from a
+    later year, the others are kept.
     """
     if current is None:
         return batch
-    kept = current.join(batch.select("parcelid"), on="parcelid", how="left_anti")
-    return kept.unionByName(batch)
+    held = current.select("parcelid", F.col("snapshot_year").alias("held_year"))
+    news = batch.join(held, on="parcelid", how="left").where(
+        F.col("held_year").isNull() | (F.col("held_year") <= F.col("snapshot_year"))
+    ).drop("held_year")
+    kept = current.join(news.select("parcelid"), on="parcelid", how="left_anti")
+    return kept.unionByName(news)
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the newest version written under ``root``; 0 if there is none."""
+    try:
+        versions = spark.read.parquet(root).select("version").distinct()
+    except AnalysisException:
+        return 0
+    return versions.agg(F.max("version")).first()[0] or 0
 
 
 def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
     """Write one version of a table under ``root/version=N`` and read it back."""
     path = f"{root}/version={version:06d}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def upsert_years(
-    spark: SparkSession, snapshots: DataFrame, root: str, years: Sequence[int], values: Sequence[str]
+    spark: SparkSession, snapshots: DataFrame, root: str, values: Sequence[str]
 ) -> DataFrame:
-    """Merge the yearly snapshots in order into a versioned current-parcels table under ``root``.
+    """Merge all years of ``snapshots`` in order into the versioned current-parcels table at ``root``.
 
-    Each merge reads the previous version and writes the next, so lineage stays one merge long
-    and a lost executor only repeats the last merge.
+    Goes on from the newest version there, so years can be merged in one call or several. Each
+    merge reads the previous version and writes the next: lineage stays one merge long and a lost
+    executor only repeats the last merge.
     """
-    current = None
-    for version, year in enumerate(years, start=1):
+    last = latest_version(spark, root)
+    current = spark.read.parquet(f"{root}/version={last:06d}") if last else None
+    years = sorted(row[0] for row in snapshots.select("snapshot_year").distinct().collect())
+    for version, year in enumerate(years, start=last + 1):
         batch = collapse_year(snapshots.where(F.col("snapshot_year") == year), values)
         current = write_version(merge_current(current, batch), root, version)
     return current if current is not None else spark.createDataFrame([], snapshots.schema)

@@ -79,7 +79,7 @@ def prepare_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None
     last, without the key. Returns the prepared rows with ``parcelid`` and ``snapshot_year``.
     """
     prepared = _prepared(spark, tables_dir)
-    out_dir = out_dir or work_dir(spark, "prepared")
+    out_dir = out_dir or work_dir(spark, "prepared", tables_dir)
     train, test = split_by_snapshot(prepared)
     write_csv_shards(train.select(*PREPARED_COLUMNS), f"{out_dir}/train")
     write_csv_shards(test.select(*PREPARED_COLUMNS), f"{out_dir}/test")
@@ -90,7 +90,7 @@ def prepared_shards_roundtrip(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write prepared rows as headerless shards and read back every ``*csv`` file of both folders."""
-    out_dir = out_dir or work_dir(spark, "prepared-roundtrip")
+    out_dir = out_dir or work_dir(spark, "prepared-roundtrip", tables_dir)
     prepared = _prepared(spark, tables_dir)
     train, test = split_by_snapshot(prepared)
     write_csv_shards(train.select(*PREPARED_COLUMNS), f"{out_dir}/train")
@@ -213,10 +213,10 @@ def duplicate_parcel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parcel_current_upsert(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge 2016 then 2017 into a current-parcels table keyed by parcel (newer year wins)."""
+    """Merge all snapshot years into a current-parcels table keyed by parcel (newer year wins)."""
     snaps = parcel_snapshots(spark, tables_dir)
-    root = out_dir or work_dir(spark, "current-parcels")
-    current = snapshots.upsert_years(spark, snaps, root, [TRAIN_YEAR, TEST_YEAR], CURRENT_VALUES)
+    root = out_dir or work_dir(spark, "current-parcels", tables_dir)
+    current = snapshots.upsert_years(spark, snaps, root, CURRENT_VALUES)
     return current.select("parcelid", "snapshot_year", *CURRENT_VALUES, "conflict")
 
 

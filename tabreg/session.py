@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,8 +37,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabre
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always read, never replaced. Only when
-    it is unset (a local session) is a fresh local folder created and set.
+    On a cluster this setting names shared storage and is always read, never replaced. Only a
+    local session may leave it unset: it gets a fresh local folder. On a cluster a local folder
+    would be lost with its machine, so the missing setting is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -49,20 +52,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="tabreg-checkpoints-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
-def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
+def work_dir(spark: SparkSession, name: str, of: str | None = None) -> str:
     """A folder for one job's outputs under the shared checkpoint area.
 
-    With ``fresh`` the folder gets a unique suffix, so concurrent or repeated runs never collide and
-    nothing has to be deleted.
+    With ``of`` (the job's input folder) it is the same folder on every call, so a rerun replaces
+    or resumes the earlier output. Without, it is a new one.
     """
     base = ensure_checkpoint_dir(spark)
-    suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
+    suffix = f"-{hashlib.md5(of.encode()).hexdigest()[:12] if of else uuid.uuid4().hex[:12]}"
     return f"{base}/tabreg/{name}{suffix}"
 
 

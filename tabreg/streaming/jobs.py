@@ -60,7 +60,7 @@ def dedup_sales_stream(
 
 def stream_sales_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest parcel_sales as a stream in arrival order, keeping each distinct row once."""
-    out_dir = out_dir or work_dir(spark, "stream-sales-dedup")
+    out_dir = out_dir or work_dir(spark, "stream-sales-dedup", tables_dir)
     return dedup_sales_stream(spark, table_path(tables_dir, "parcel_sales"), out_dir)
 
 
@@ -145,7 +145,7 @@ def stream_sales_daily_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Sales per transaction day from the label stream (30 days' grace), late ones counted apart."""
-    out_dir = out_dir or work_dir(spark, "stream-sales-daily")
+    out_dir = out_dir or work_dir(spark, "stream-sales-daily", tables_dir)
     days = daily_counts_stream(spark, table_path(tables_dir, "parcel_sales"), out_dir)
     return days.select("transactiondate", "sales", "late", "mean_logerror")
 
@@ -178,7 +178,7 @@ def _usable(df: DataFrame):
 
 def stream_score_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit once on the 2016 snapshot (batch), then score 2017 snapshot rows as they stream in."""
-    out_dir = out_dir or work_dir(spark, "stream-score")
+    out_dir = out_dir or work_dir(spark, "stream-score", tables_dir)
     path = table_path(tables_dir, "parcel_snapshots")
     batch = spark.read.parquet(path)
     train = batch.where((F.col("snapshot_year") == 2016) & _usable(batch)).select(
@@ -215,5 +215,5 @@ def run_metrics_stream(
 
 def stream_run_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep running error metrics per result file while prediction lines stream in."""
-    out_dir = out_dir or work_dir(spark, "stream-run-metrics")
+    out_dir = out_dir or work_dir(spark, "stream-run-metrics", tables_dir)
     return run_metrics_stream(spark, table_path(tables_dir, "prediction_runs"), out_dir)
