@@ -4,8 +4,9 @@ Training follows local SGD with parameter averaging (Zinkevich et al. 2010; McMa
 
 1. Training rows are hashed into shards of bounded size and cut into fixed mini-batches
    (``operators.schedule``); the table is checkpointed once to the shared checkpoint folder.
-2. Each epoch the parameters and Adam moments are broadcast; ``groupBy('shard').applyInPandas``
-   runs Adam over the shard's batches in that epoch's order, with NumPy on Arrow batches.
+2. Each epoch the parameters and Adam moments are broadcast; ``mapInPandas`` runs Adam over the
+   batches of each shard in that epoch's order. The written partitions hold whole shards, so no
+   epoch shuffles.
 3. The shards' parameters and moments are averaged on Spark, weighted by rows
    (``Summarizer.mean``); the driver receives one vector per epoch.
 
@@ -17,7 +18,7 @@ map raw features to a raw prediction. Scoring is an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -272,11 +273,25 @@ def _shard_trainer(bc, epochs: Sequence[int], shapes, config: MLPConfig, scaling
     """The per-shard function of a block of epochs; the state arrives through broadcast ``bc``."""
     x_mean, x_scale, y_mean, y_scale = scaling
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def train(parts: list[pd.DataFrame]) -> pd.DataFrame:
         st, t0 = bc.value
+        pdf = pd.concat(parts, ignore_index=True)
         res = train_shard(pdf, st, t0, epochs, shapes, config, x_mean, x_scale, y_mean, y_scale)
         return pd.DataFrame([res])
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Shards follow each other within a partition: one is held at a time.
+        shard, parts = None, []
+        for batch in batches:
+            for number, rows in batch.groupby("shard", sort=False):
+                if parts and number != shard:
+                    yield train(parts)
+                    parts = []
+                shard = number
+                parts.append(rows)
+        if parts:
+            yield train(parts)
+
     return run
 
 
@@ -339,14 +354,11 @@ def fit_mlp(
     t = 0
     losses = []
     out_schema = "shard int, rows long, loss_sums array<double>, steps long, state array<double>"
-    # Shards are averaged after every epoch; a single shard has nothing to average with, so it
-    # runs all epochs in one pass (the same updates, without a Spark job per epoch).
-    per_sync = config.epochs if n_shards == 1 else 1
-    for first in range(1, config.epochs + 1, per_sync):
-        epochs = list(range(first, min(first + per_sync, config.epochs + 1)))
+    for epoch in range(1, config.epochs + 1):
+        epochs = [epoch]
         bc = sc.broadcast((state, t))
         run = _shard_trainer(bc, epochs, shapes, config, (x_mean, x_scale, y_mean, y_scale))
-        per_shard = shards.groupBy("shard").applyInPandas(run, out_schema)
+        per_shard = shards.mapInPandas(run, out_schema)
         summary = per_shard.select(
             "rows", "loss_sums", "steps", array_to_vector("state").alias("state"),
             array_to_vector("loss_sums").alias("loss_sums_v"),

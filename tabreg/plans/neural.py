@@ -55,26 +55,24 @@ def train_network(
 
 def _results_root(spark: SparkSession, results_dir: str | None) -> str:
     """The folder of result runs: the given one, or one per Spark application by default."""
-    app = spark.sparkContext.applicationId
-    return results_dir or work_dir(spark, f"result-runs-{app}", fresh=False)
+    return results_dir or work_dir(spark, "result-runs", spark.sparkContext.applicationId)
 
 
 def _score_and_store(
     spark: SparkSession, model: mlp.MLPModel, test: DataFrame, name: str, results_dir: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """Score the test rows, store them as result run ``name``; return scored and stored rows.
+) -> DataFrame:
+    """Score the test rows, store them as result run ``name`` and return them.
 
-    The scored rows (three small columns) are checkpointed, so the network scores each row once
-    for both the stored run and the returned rows.
+    The scored rows (three small columns) are checkpointed, so the network scores each row once,
+    and what is computed from them stays readable when a later run replaces the stored one.
     """
     ensure_checkpoint_dir(spark)
     scored = test.select(
         "parcelid", model.predict("features").alias("predict"), F.col("label").alias("fact")
     ).checkpoint(eager=True)
     root = _results_root(spark, results_dir)
-    path = write_prediction_run(scored, root, name)
-    stored = spark.read.schema("predict double, fact double").csv(path)
-    return scored, stored
+    write_prediction_run(scored, root, name)
+    return scored
 
 
 def neural_price_regression(
@@ -82,15 +80,13 @@ def neural_price_regression(
 ) -> DataFrame:
     """Train the full configuration, predict every prepared 2017 parcel, store the result run."""
     result, test = train_network(spark, tables_dir, FULL)
-    scored, _ = _score_and_store(spark, result.model, test, run_name(FULL), results_dir)
-    return scored
+    return _score_and_store(spark, result.model, test, run_name(FULL), results_dir)
 
 
 def neural_trial_run(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
     """The one-epoch trial (batch 100): same network and data, scoring 2017, result stored."""
     result, test = train_network(spark, tables_dir, TRIAL)
-    scored, _ = _score_and_store(spark, result.model, test, run_name(TRIAL), results_dir)
-    return scored
+    return _score_and_store(spark, result.model, test, run_name(TRIAL), results_dir)
 
 
 def mlp_fit_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +135,8 @@ def neural_config_comparison(
     frames = []
     for name, config in CONFIGS.items():
         result, test = train_network(spark, tables_dir, config)
-        scored, stored = _score_and_store(spark, result.model, test, run_name(config), results_dir)
-        rows = stored.select(F.lit(name).alias("config"), "predict", "fact")
+        scored = _score_and_store(spark, result.model, test, run_name(config), results_dir)
+        rows = scored.select(F.lit(name).alias("config"), "predict", "fact")
         frames.append(rows)
     scored_all = frames[0].unionByName(frames[1])
     metrics = scored_all.groupBy("config").agg(
@@ -164,13 +160,10 @@ def neural_holdout_error_report(
 ) -> DataFrame:
     """Train and score the full job, store its result run, then summarise the run's relative
     errors (as the project does after each run).
-
-    The report reads the stored run, so the network scores each test row once however many
-    aggregations the summary needs.
     """
     result, test = train_network(spark, tables_dir, FULL)
-    _, stored = _score_and_store(spark, result.model, test, run_name(FULL), results_dir)
-    errors = evaluate.with_errors(stored.select(F.lit("holdout").alias("run"), "predict", "fact"))
+    scored = _score_and_store(spark, result.model, test, run_name(FULL), results_dir)
+    errors = evaluate.with_errors(scored.select(F.lit("holdout").alias("run"), "predict", "fact"))
     summary = evaluate.value_summary(errors, ["run"], "rel_error")
     sizes = errors.groupBy("run").agg(evaluate.kept_rows(F.count(F.lit(1))).alias("kept"))
     out = join_on_keys(summary, sizes, ["run"], "left")
