@@ -122,7 +122,7 @@ def out_of_time_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares fit per county (``fips``), solved per group on the executors."""
-    fips = parse_decimal(field(COUNTY_POSITION)).cast("int").alias("fips")
+    fips = parse_decimal(field(COUNTY_POSITION)).try_cast("int").alias("fips")
     points = complete_points(spark, tables_dir, fips).where(F.col("fips").isNotNull())
     fits = linear.fit_by_group(points, LINEAR_FEATURES, ["fips"])
     return fits.select("feature", "position", "weight", "fips", "n")
@@ -130,7 +130,7 @@ def linear_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rmse_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on 2016 records; the 2017 error per zip code (missing zips form one group)."""
-    zip_code = parse_decimal(field(ZIP_POSITION)).cast("int").alias("regionidzip")
+    zip_code = parse_decimal(field(ZIP_POSITION)).try_cast("int").alias("regionidzip")
     points = complete_points(spark, tables_dir, zip_code)
     model = linear.fit_least_squares(
         points.where(F.col("file_name").contains(TRAIN_FILES)), LINEAR_FEATURES

@@ -19,7 +19,6 @@ from tabreg.functions.values import (
     is_integer_text,
     is_unreadable,
     parse_decimal,
-    parse_decimal_strict,
     trim_ws,
 )
 from tabreg.schema import (
@@ -83,11 +82,16 @@ def linear_values(records: DataFrame, strict: bool = False) -> DataFrame:
     Lenient: empty, 'nan' or unreadable text is NULL. Strict: unreadable text fails the job and
     the error names the file and line.
     """
-    where = F.concat(F.col("file_name"), F.lit(" line "), F.col("line_no").cast("string"))
-    cols = []
-    for pos in [*LINEAR_FEATURE_POSITIONS, LABEL_POSITION]:
-        value = parse_decimal_strict(field(pos), where) if strict else parse_decimal(field(pos))
-        cols.append(value.alias(SNAPSHOT_NAMES[pos]))
+    positions = [*LINEAR_FEATURE_POSITIONS, LABEL_POSITION]
+    cols = [parse_decimal(field(pos)).alias(SNAPSHOT_NAMES[pos]) for pos in positions]
+    if strict:
+        # A filter, so that the check runs even if none of the values is read.
+        bad = F.coalesce(*[F.when(is_unreadable(field(pos)), trim_ws(field(pos))) for pos in positions])
+        message = F.concat(
+            F.lit("unreadable number '"), bad, F.lit("' in "), F.col("file_name"),
+            F.lit(" line "), F.col("line_no").cast("string"),
+        )
+        records = records.where(F.assert_true(bad.isNull(), message).isNull())
     return records.select("file_name", "line_no", *cols)
 
 

@@ -17,24 +17,16 @@ def parcel_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "parcel_snapshots")
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks when its files give fewer.
+def snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly snapshot files as text: ``file_name``, ``line_no``, ``line``.
 
-    Parsing text is CPU-bound; a table stored as one row group would otherwise be parsed by one
-    task. Large inputs already have many more splits than cores and pass through unchanged, so
-    the extra round-robin shuffle only ever moves small data.
+    Parsing this text costs far more than reading it. Where its files give fewer splits than there are
+    cores, the setting ``spark.tabreg.textPartitions`` deals the lines out to that many tasks
+    first; it is unset by default, and then nothing is shuffled.
     """
-    try:
-        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: keep the scan as it is
-        return df
-    return df.repartition(wanted) if splits < wanted else df
-
-
-def snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The yearly snapshot files as text: ``file_name``, ``line_no``, ``line``."""
-    return spread_small_input(read_table(spark, tables_dir, "snapshot_lines"))
+    lines = read_table(spark, tables_dir, "snapshot_lines")
+    partitions = spark.conf.get("spark.tabreg.textPartitions", None)
+    return lines.repartition(int(partitions)) if partitions else lines
 
 
 def parcel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
