@@ -162,8 +162,10 @@ def test_current_parcels_merge(spark, request, tables, scratch):
 
 def test_merging_the_same_year_again_changes_nothing(spark, sf001, scratch):
     snaps = spark.read.parquet(f"{sf001}/parcel_snapshots.parquet")
-    once = snapshots.upsert_years(spark, snaps, f"{scratch}/a", [2016, 2017], ["taxvaluedollarcnt"])
-    twice = snapshots.upsert_years(spark, snaps, f"{scratch}/b", [2016, 2017, 2017], ["taxvaluedollarcnt"])
+    once = snapshots.upsert_years(spark, snaps, f"{scratch}/a", ["taxvaluedollarcnt"])
+    snapshots.upsert_years(spark, snaps, f"{scratch}/b", ["taxvaluedollarcnt"])
+    last_year = snaps.where("snapshot_year = 2017")
+    twice = snapshots.upsert_years(spark, last_year, f"{scratch}/b", ["taxvaluedollarcnt"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
