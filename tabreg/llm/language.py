@@ -151,6 +151,8 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModel:
     hands to the lower order; below single letters all 65,536 codes are equally likely.
     """
     languages = sorted(counts["lang"].unique())
+    if not languages:
+        return LanguageModel([], [], [], [], [], np.zeros(0), np.zeros(0))
     tables: list[list[pd.DataFrame]] = [[] for _ in range(ORDER)]
     shift = np.uint64(BITS)
     for lang in languages:

@@ -8,6 +8,8 @@ holds most of the words of one of the family's notices.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -81,8 +83,9 @@ def notice_share(paragraph_terms: Column, family: Column | None = None) -> Colum
     shares = []
     for name, notices in NOTICES.items():
         for notice in notices:
-            own = F.array_distinct(terms(F.lit(notice)))
-            share = F.size(F.array_intersect(own, paragraph_terms)) / F.size(own)
+            words = re.findall(r"[a-z0-9]+", notice.lower())
+            own = sorted({*words, *map(" ".join, zip(words, words[1:]))})
+            share = F.size(F.array_intersect(F.array(*map(F.lit, own)), paragraph_terms)) / len(own)
             shares.append(share if family is None else F.when(family == name, share).otherwise(0.0))
     return F.greatest(*shares)
 
