@@ -78,16 +78,33 @@ def terms(text: Column) -> Column:
     ))
 
 
+def _notice_terms(notice: str) -> list[str]:
+    words = re.findall(r"[a-z0-9]+", notice.lower())
+    return sorted({*words, *map(" ".join, zip(words, words[1:]))})
+
+
 def notice_share(paragraph_terms: Column, family: Column | None = None) -> Column:
     """The largest share of a notice's terms among ``paragraph_terms``, over one or all families."""
-    shares = []
-    for name, notices in NOTICES.items():
-        for notice in notices:
-            words = re.findall(r"[a-z0-9]+", notice.lower())
-            own = sorted({*words, *map(" ".join, zip(words, words[1:]))})
-            share = F.size(F.array_intersect(F.array(*map(F.lit, own)), paragraph_terms)) / len(own)
-            shares.append(share if family is None else F.when(family == name, share).otherwise(0.0))
-    return F.greatest(*shares)
+
+    def largest(found: Column) -> Column:
+        shares = []
+        for name, notices in NOTICES.items():
+            for own in map(_notice_terms, notices):
+                share = F.size(F.array_intersect(F.array(*map(F.lit, own)), found)) / len(own)
+                shares.append(share if family is None else F.when(family == name, share).otherwise(0.0))
+        return F.greatest(*shares)
+
+    return let(paragraph_terms, largest)
+
+
+def may_hold_notice(paragraph_terms: Column) -> Column:
+    """False for paragraphs with too few terms of all notices together to hold most of any one.
+
+    Such paragraphs could not be confirmed, so the classifier need not see them.
+    """
+    notices = [_notice_terms(n) for own in NOTICES.values() for n in own]
+    known = F.array(*map(F.lit, sorted({t for own in notices for t in own})))
+    return F.size(F.array_intersect(known, paragraph_terms)) >= CONFIRMED * min(map(len, notices))
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -137,7 +154,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     lines = paragraphs(docs, id_col, text_col)
     model, limit = fit_licence_model(lines)
-    scored = model.transform(_features(lines.withColumn("terms", terms(F.col("text")))))
+    likely = lines.where(may_hold_notice(terms(F.col("text"))))
+    scored = model.transform(_features(likely.withColumn("terms", terms(F.col("text")))))
     family = F.array(*[F.lit(f) for f in FAMILIES])[F.col("prediction").cast("int")]
     certainty = 1 - vector_to_array("probability")[0]
     found = scored.where(F.col("prediction") > 0).where(certainty >= limit)
