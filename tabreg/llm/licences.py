@@ -9,14 +9,18 @@ holds most of the words of one of the family's notices.
 from __future__ import annotations
 
 import re
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm.text import checkpointed, column, let
+from tabreg.llm.text import checkpointed, column
 from tabreg.sources.tables import read_table
 
 # Usual short notices by licence family.
@@ -64,86 +68,102 @@ NOTICES = {
 }
 FAMILIES = ["none", *sorted(NOTICES)]
 FEATURES = 1 << 14
-# Ordinary paragraphs used for training and for the certainty limit, each at most.
+# Ordinary paragraphs used for training and for the certainty limit, about as many for each.
 SAMPLE = 10_000
-# Share of a notice's words that a paragraph has to hold.
+# Ordinary paragraphs that follow each notice in the training rows.
+FOLLOWING = 40
+# Share of a notice's terms that a paragraph has to hold.
 CONFIRMED = 0.8
+WORD = re.compile(r"[^\W_]+")
 
 
-def terms(text: Column) -> Column:
-    """Lower-case words and numbers of a text, and their neighbouring pairs."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return let(words, lambda w: F.concat(
-        w, F.transform(F.slice(w, F.lit(2), F.size(w)), lambda b, i: F.concat_ws(" ", w[i], b))
-    ))
+def terms(text: str) -> set[str]:
+    """The words and numbers of a text in lower case, and their neighbouring pairs."""
+    words = WORD.findall(text.lower())
+    return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
-def _notice_terms(notice: str) -> list[str]:
-    words = re.findall(r"[a-z0-9]+", notice.lower())
-    return sorted({*words, *map(" ".join, zip(words, words[1:]))})
+NOTICE_TERMS = {family: [terms(notice) for notice in own] for family, own in NOTICES.items()}
 
 
-def notice_share(paragraph_terms: Column, family: Column | None = None) -> Column:
-    """The largest share of a notice's terms among ``paragraph_terms``, over one or all families."""
+def notice_share(found: set[str], family: str) -> float:
+    """The largest share of the terms of one of the family's notices that is among ``found``."""
+    return max(len(own & found) / len(own) for own in NOTICE_TERMS[family])
 
-    def largest(found: Column) -> Column:
-        shares = []
-        for name, notices in NOTICES.items():
-            for own in map(_notice_terms, notices):
-                share = F.size(F.array_intersect(F.array(*map(F.lit, own)), found)) / len(own)
-                shares.append(share if family is None else F.when(family == name, share).otherwise(0.0))
-        return F.greatest(*shares)
 
-    return let(paragraph_terms, largest)
+def is_ordinary(text: str) -> bool:
+    """Whether a paragraph holds less than half of every notice."""
+    found = terms(text)
+    return all(notice_share(found, family) < 0.5 for family in NOTICES)
 
 
-def may_hold_notice(paragraph_terms: Column) -> Column:
-    """False for paragraphs with too few terms of all notices together to hold most of any one.
+def buckets(found: set[str]) -> list[int]:
+    """The features that terms are hashed to."""
+    return sorted({zlib.crc32(term.encode()) % FEATURES for term in found})
 
-    Such paragraphs could not be confirmed, so the classifier need not see them.
-    """
-    notices = [_notice_terms(n) for own in NOTICES.values() for n in own]
-    known = F.array(*map(F.lit, sorted({t for own in notices for t in own})))
-    return F.size(F.array_intersect(known, paragraph_terms)) >= CONFIRMED * min(map(len, notices))
+
+@dataclass(frozen=True)
+class LicenceModel:
+    """A multinomial logistic regression with one row of weights per feature, one column per family."""
+
+    weights: np.ndarray
+    intercept: np.ndarray
+    limit: float = 0.5
+
+    def classify(self, found: set[str]) -> tuple[str, float]:
+        """The likeliest family, or ``none``, and the probability that there is a licence."""
+        scores = self.weights[buckets(found)].sum(axis=0) + self.intercept
+        odds = np.exp(scores - scores.max())
+        return FAMILIES[int(odds.argmax())], float(1 - odds[0] / odds.sum())
+
+    def notice(self, text: str) -> tuple[str | None, float]:
+        """The family of a licence notice and its certainty; no family for any other paragraph."""
+        found = terms(text)
+        family, certainty = self.classify(found)
+        is_notice = family != "none" and certainty >= self.limit and notice_share(found, family) >= CONFIRMED
+        return family if is_notice else None, certainty
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, paragraph, text``: the lines of every text that have a letter or digit, numbered from 0."""
-    lines = docs.select(column(id_col).alias("id"), F.posexplode(F.split(column(text_col), "\n")).alias("paragraph", "text"))
-    return lines.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    """``id, paragraph, text``: the lines of every text, numbered from 0."""
+    return docs.select(column(id_col).alias("id"), F.posexplode(F.split(column(text_col), "\n")).alias("paragraph", "text"))
 
 
-def _features(rows: DataFrame) -> DataFrame:
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    return hashed.transform(rows)
+def sample_ordinary(lines: DataFrame) -> DataFrame:
+    """``text, half``: about ``2 * SAMPLE`` ordinary paragraphs drawn by hash, dealt into halves 0 and 1."""
+    share = 2 * SAMPLE / max(1, lines.count())
+    drawn = F.pmod(F.xxhash64("text", "id", "paragraph"), F.lit(1 << 32)) < share * (1 << 32)
+    half = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(2)).alias("half")
+    ordinary = F.pandas_udf(lambda texts: texts.map(is_ordinary).astype(bool), "boolean")
+    return checkpointed(lines.where(drawn).select("text", half).where(ordinary("text")).coalesce(8))
 
 
-def fit_licence_model(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and its certainty limit, from ``paragraphs``.
+def fit_licence_model(lines: DataFrame) -> LicenceModel:
+    """The classifier, from ``paragraphs``.
 
-    Trained on at most ``SAMPLE`` ordinary paragraphs and on all notices, alone and followed by
-    some of those paragraphs. The limit is the probability of a licence that 999 of 1,000 other
-    ordinary paragraphs stay below, but at least one half.
+    Trained on half of a sample of ordinary paragraphs and on all notices, alone and followed by some of
+    those paragraphs. A licence then has to be more certain than 999 of 1,000 paragraphs of the other
+    half are, and at least as likely as not.
     """
     spark = lines.sparkSession
-    drawn = lines.orderBy(F.xxhash64("text"), "id", "paragraph").limit(2 * SAMPLE).select("text")
-    drawn = drawn.withColumn("terms", terms(F.col("text"))).where(notice_share(F.col("terms")) < 0.5)
-    drawn = checkpointed(drawn.select("text", F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(2)).alias("half")))
-    notices = [(float(FAMILIES.index(f)), n) for f, own in NOTICES.items() for n in own]
-    notices = spark.createDataFrame(notices, "label double, notice string")
-    some = drawn.where("half = 0").orderBy(F.xxhash64(F.lit(2), "text")).limit(40).agg(
-        F.collect_list("text").alias("others")
-    )
-    # Forty paragraphs at most go with each of the notices above.
-    among = notices.join(F.broadcast(some), F.col("label") > 0).select(
-        "label", F.explode(F.concat(F.array("notice"), F.transform("others", lambda o: F.concat_ws(" ", "notice", o)))).alias("text")
-    )
-    training = among.union(drawn.where("half = 0").select(F.lit(0.0), "text"))
-    training = checkpointed(_features(training.select("label", terms(F.col("text")).alias("terms"))).select("label", "features"))
-    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, standardization=False).fit(training)
-    other = model.transform(_features(drawn.where("half = 1").select(terms(F.col("text")).alias("terms"))))
-    limit = other.agg(F.percentile(1 - vector_to_array("probability")[0], F.lit(0.999))).first()[0]
-    return model, max(0.5, limit or 0.0)
+    sample = sample_ordinary(lines)
+    following = sample.where("half = 0").orderBy(F.xxhash64(F.lit(2), "text")).limit(FOLLOWING).collect()
+    notices = [
+        (float(FAMILIES.index(family)), f"{notice} {other}")
+        for family, own in NOTICES.items() for notice in own for other in ["", *(row.text for row in following)]
+    ]
+    vector = F.udf(lambda text: Vectors.sparse(FEATURES, [(i, 1.0) for i in buckets(terms(text))]), VectorUDT())
+    training = spark.createDataFrame(notices, "label double, text string")
+    training = training.union(sample.where("half = 0").select(F.lit(0.0), "text"))
+    # Few rows, read in every iteration: one partition costs least.
+    training = checkpointed(training.select("label", vector("text").alias("features"))).coalesce(1)
+    fitted = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, standardization=False).fit(training)
+    model = LicenceModel(fitted.coefficientMatrix.toArray().T.copy(), fitted.interceptVector.toArray())
+
+    certainty = F.pandas_udf(lambda texts: texts.map(lambda text: model.classify(terms(text))[1]).astype(float), "double")
+    other = sample.where("half = 1").select(certainty("text").alias("certainty"))
+    limit = other.agg(F.percentile("certainty", F.lit(0.999))).first()[0]
+    return replace(model, limit=max(0.5, limit or 0.0))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,15 +173,15 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id are searched one by one.
     """
     lines = paragraphs(docs, id_col, text_col)
-    model, limit = fit_licence_model(lines)
-    likely = lines.where(may_hold_notice(terms(F.col("text"))))
-    scored = model.transform(_features(likely.withColumn("terms", terms(F.col("text")))))
-    family = F.array(*[F.lit(f) for f in FAMILIES])[F.col("prediction").cast("int")]
-    certainty = 1 - vector_to_array("probability")[0]
-    found = scored.where(F.col("prediction") > 0).where(certainty >= limit)
-    found = found.select("id", "paragraph", family.alias("family"), certainty.alias("certainty"), "text", "terms")
-    confirmed = found.where(notice_share(F.col("terms"), F.col("family")) >= CONFIRMED)
-    return confirmed.select(F.col("id").alias(id_col), "paragraph", "family", "certainty", "text")
+    model = fit_licence_model(lines)
+
+    @F.pandas_udf("family string, certainty double")
+    def notice(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([model.notice(text) for text in texts], columns=["family", "certainty"])
+
+    found = lines.withColumn("notice", notice("text")).where("notice.family IS NOT NULL")
+    return found.select(F.col("id").alias(id_col), "paragraph", "notice.family", "notice.certainty", "text")
 
 
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
