@@ -70,13 +70,15 @@ def fit_vocabulary(train: DataFrame, column: str, max_size: int = MAX_VOCABULARY
     return Vocabulary(column, tuple(values))
 
 
-def neural_features(vocab: Vocabulary) -> Column:
+def neural_features(vocab: Vocabulary, strict: bool = True) -> Column:
     """The neural preset's vector: 13 code indicators, county indicators, ten attributes.
 
-    Expects prepared rows (rebased code in ``airconditioningtypeid``).
+    Expects prepared rows (rebased code in ``airconditioningtypeid``). A code outside the 13 fails the
+    job; if not ``strict``, it gives zeros.
     """
+    code = F.col(AC_COLUMN)
     return F.concat(
-        one_hot_fixed(F.col(AC_COLUMN), AC_DEPTH),
+        one_hot_fixed(code, AC_DEPTH) if strict else one_hot_vocabulary(code, range(AC_DEPTH)),
         vocab.indicators(F.col(COUNTY_COLUMN)),
         F.array(*[F.col(c).cast("double") for c in NEURAL_CONTINUOUS]),
     )

@@ -173,6 +173,22 @@ def fit_least_squares(df: DataFrame, feature_names: Sequence[str]) -> LinearMode
     return LinearModel(tuple(feature_names), tuple(float(v) for v in w), n)
 
 
+def fit_without_each(df: DataFrame, feature_names: Sequence[str]) -> dict[str, LinearModel]:
+    """Least-squares models by what they leave out: ``none``, then each feature in turn.
+
+    One pass over the rows gives the moments of all of them. A feature left out has weight 0.
+    """
+    d = len(feature_names)
+    g, b, n = _collect_moments(df, d)
+    models = {}
+    for left_out, name in [(None, "none"), *enumerate(feature_names)]:
+        used = [i for i in range(d) if i != left_out]
+        w = np.zeros(d)
+        w[used] = solve_least_squares(g[np.ix_(used, used)], b[used]) if n else 0.0
+        models[name] = LinearModel(tuple(feature_names), tuple(float(v) for v in w), n)
+    return models
+
+
 def fit_ridge(df: DataFrame, feature_names: Sequence[str], l2: float = RIDGE_L2) -> LinearModel:
     """Exact ridge without intercept: ``(XᵀX/n + l2·I) w = Xᵀy/n``."""
     d = len(feature_names)

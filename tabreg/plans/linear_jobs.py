@@ -142,3 +142,21 @@ def rmse_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("mean_error"),
     )
+
+
+def linear_attribute_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each attribute is worth: the error of the 2016 model fitted without it, per year.
+
+    A year without complete records has a null error.
+    """
+    points = complete_points(spark, tables_dir)
+    is_train, is_test = (F.col("file_name").contains(name) for name in (TRAIN_FILES, TEST_FILES))
+    models = linear.fit_without_each(points.where(is_train), LINEAR_FEATURES)
+    squares = F.array(*[F.pow(m.predict("features") - F.col("label"), 2) for m in models.values()])
+    errors = points.select(is_train.alias("train"), is_test.alias("test"), F.posexplode(squares).alias("model", "square"))
+    by_model = errors.groupBy("model").agg(
+        F.sqrt(F.avg(F.when(F.col("train"), F.col("square")))).alias("rmse_2016"),
+        F.sqrt(F.avg(F.when(F.col("test"), F.col("square")))).alias("rmse_2017"),
+    )
+    names = spark.createDataFrame(list(enumerate(models)), "model int, left_out string")
+    return names.join(by_model, "model", "left").select("left_out", "rmse_2016", "rmse_2017")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import evaluate, mlp, schedule
-from tabreg.operators.features import fit_vocabulary, neural_features
-from tabreg.operators.prepare import prepared_rows, split_by_snapshot
+from tabreg.operators.features import Vocabulary, fit_vocabulary, neural_features
+from tabreg.operators.prepare import TEST_YEAR, prepared_rows, split_by_snapshot, unlabelled_rows
 from tabreg.operators.ranking import join_on_keys
 from tabreg.schema import COUNTY_COLUMN, LABEL
 from tabreg.session import ensure_checkpoint_dir, work_dir
@@ -31,14 +31,14 @@ def run_name(config: mlp.MLPConfig) -> str:
 
 
 def neural_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int, tuple]:
-    """Encoded 2016 (train) and 2017 (test) rows ``(parcelid, features, label)``, d, vocabulary."""
+    """Encoded 2016 (train) and 2017 (test) rows ``(parcelid, fips, features, label)``, d, vocabulary."""
     prepared = prepared_rows(parcel_snapshots(spark, tables_dir))
     train, test = split_by_snapshot(prepared)
     vocab = fit_vocabulary(train, COUNTY_COLUMN)
     feats = neural_features(vocab)
 
     def encode(df: DataFrame) -> DataFrame:
-        return df.select("parcelid", feats.alias("features"), F.col(LABEL).alias("label"))
+        return df.select("parcelid", COUNTY_COLUMN, feats.alias("features"), F.col(LABEL).alias("label"))
 
     d = 13 + len(vocab.values) + 10
     return encode(train), encode(test), d, vocab.values
@@ -59,16 +59,17 @@ def _results_root(spark: SparkSession, results_dir: str | None) -> str:
 
 
 def _score_and_store(
-    spark: SparkSession, model: mlp.MLPModel, test: DataFrame, name: str, results_dir: str | None
+    spark: SparkSession, model: mlp.MLPModel, test: DataFrame, name: str, results_dir: str | None,
+    keep: str = "parcelid",
 ) -> DataFrame:
-    """Score the test rows, store them as result run ``name`` and return them.
+    """Score the test rows, store them as result run ``name`` and return them with column ``keep``.
 
     The scored rows (three small columns) are checkpointed, so the network scores each row once,
     and what is computed from them stays readable when a later run replaces the stored one.
     """
     ensure_checkpoint_dir(spark)
     scored = test.select(
-        "parcelid", model.predict("features").alias("predict"), F.col("label").alias("fact")
+        keep, model.predict("features").alias("predict"), F.col("label").alias("fact")
     ).checkpoint(eager=True)
     root = _results_root(spark, results_dir)
     write_prediction_run(scored, root, name)
@@ -121,7 +122,7 @@ def mlp_predictions_fixed_weights(spark: SparkSession, tables_dir: str) -> DataF
     return test.select("parcelid", model.predict("features").alias("predict"))
 
 
-def _median_rel_error(scored: DataFrame, by: list[str]) -> DataFrame:
+def median_rel_error(scored: DataFrame, by: list[str]) -> DataFrame:
     ok = scored.where(F.col("fact") != 0).select(
         *by, (F.abs(F.col("predict") - F.col("fact")) / F.col("fact")).alias("rel_error")
     )
@@ -143,7 +144,7 @@ def neural_config_comparison(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(F.pow(F.col("predict") - F.col("fact"), 2))).alias("rmse"),
     )
-    medians = _median_rel_error(scored_all, ["config"])
+    medians = median_rel_error(scored_all, ["config"])
     settings = spark.createDataFrame(
         [(k, c.epochs, c.learning_rate, c.batch_size) for k, c in CONFIGS.items()],
         "config string, epochs int, learning_rate double, batch_size int",
@@ -170,6 +171,46 @@ def neural_holdout_error_report(
     return out.select("count", "mean", "std", "min", "q25", "q50", "q75", "max", "kept")
 
 
+def neural_error_by_county(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+) -> DataFrame:
+    """Train the full job on 2016 and summarise its relative error on 2017 per county.
+
+    ``baseline_rmse`` is the error of always predicting the mean value of the 2016 rows.
+    """
+    result, test = train_network(spark, tables_dir, FULL)
+    scored = _score_and_store(spark, result.model, test, run_name(FULL), results_dir, keep=COUNTY_COLUMN)
+    train, _ = split_by_snapshot(prepared_rows(parcel_snapshots(spark, tables_dir)))
+    by = [COUNTY_COLUMN]
+    train_rows = train.groupBy(*by).agg(F.count(F.lit(1)).alias("train_rows"))
+    mean_label = F.lit(train.agg(F.avg(LABEL)).first()[0]).cast("double")
+    errors = evaluate.with_errors(scored)
+    rmse = errors.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg(F.pow(F.col("predict") - F.col("fact"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(mean_label - F.col("fact"), 2))).alias("baseline_rmse"),
+    )
+    summary = evaluate.value_summary(errors, by, "rel_error")
+    out = join_on_keys(join_on_keys(rmse, summary, by, "left"), train_rows, by, "left")
+    return out.select(
+        COUNTY_COLUMN, F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"), "test_rows",
+        "mean", "std", "min", "q25", "q50", "q75", "max", "rmse", "baseline_rmse",
+    )
+
+
+def value_unassessed_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate the value of every 2017 row that has all features but no assessed value.
+
+    ``parts`` is the sum of the row's structure and land values, where both are known.
+    """
+    result, _ = train_network(spark, tables_dir, FULL)
+    vocab = Vocabulary(COUNTY_COLUMN, tuple(result.model.metadata["county_vocabulary"]))
+    parts = F.col("structuretaxvaluedollarcnt") + F.col("landtaxvaluedollarcnt")
+    snapshots = parcel_snapshots(spark, tables_dir).where(F.col("snapshot_year") == TEST_YEAR)
+    rows = unlabelled_rows(snapshots.withColumn("parts", F.when(~F.isnan(parts), parts)), ["parcelid", "parts"])
+    return rows.select("parcelid", result.model.predict(neural_features(vocab)).alias("predict"), "parts")
+
+
 def minibatch_schedule(spark: SparkSession, tables_dir: str, config: mlp.MLPConfig = FULL) -> DataFrame:
     """Fixed mini-batches of prepared 2016 rows and each epoch's batch order (10 epochs)."""
     prepared = prepared_rows(parcel_snapshots(spark, tables_dir))
