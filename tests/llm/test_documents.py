@@ -243,6 +243,14 @@ def test_licence_notices(spark, sf001, no_docs):
     assert licences.find_licences(no_docs).count() == 0
 
 
+def test_licence_notices_among_odd_rows(spark, odd_docs):
+    # Made-up rows: a notice after an empty line, the same row again, and one without an id.
+    text = "word\n\nReleased under the MIT License."
+    rows = [(100, text, None, None, None, None, None)] * 2 + [(None, text, None, None, None, None, None)]
+    found = licences.find_licences(odd_docs.union(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert sorted((r.doc_id or 0, r.paragraph, r.family) for r in found) == [(0, 2, "mit"), (100, 2, "mit"), (100, 2, "mit")]
+
+
 def test_chat_repair(spark):
     # Made-up conversations, most of them with broken turn orders.
     talks = {
