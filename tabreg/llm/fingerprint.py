@@ -78,7 +78,7 @@ def edited_sections(new: Column, old: Column) -> Column:
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """Add ``next_text``: the text of the next document in descending ``doc_id``, cyclically.
+    """Add ``next_text``: the text of the next document in descending ``doc_id`` (null last), cyclically.
 
     Ids are cut into ranges of equal numbers of rows, one window partition each, so each text is
     shuffled once. The first row of a range is also needed by the last row of the range before;
@@ -86,10 +86,11 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.select("doc_id", F.col("doc_id").cast("double").alias("place"))
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    ids = docs.select("doc_id", place.alias("place"))
     cuts = ids.approxQuantile("place", [k / ranges for k in range(1, ranges)], 0.2 / ranges)
     cutter = Bucketizer(
-        splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="place", outputCol="range"
+        splits=sorted({float("-inf"), 0.0, *cuts, float("inf")}), inputCol="place", outputCol="range"
     )
     if not cuts:
         return docs.withColumn("next_text", F.lit(None).cast("string"))
@@ -100,15 +101,15 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     also = [(nxt["head"], own["range"]) for own, nxt in zip(heads, heads[1:] + heads[:1])]
     also = spark.createDataFrame(also, "head long, also double")
 
-    placed = cutter.transform(docs.withColumn("place", F.col("doc_id").cast("double"))).join(
-        F.broadcast(also), F.col("doc_id") == F.col("head"), "left"
+    placed = cutter.transform(docs.withColumn("place", place)).join(
+        F.broadcast(also), F.col("doc_id").eqNullSafe(F.col("head")), "left"
     )
     copies = F.array(
         F.struct(F.col("range"), F.lit(False).alias("extra")),
         F.struct(F.col("also").alias("range"), F.lit(True).alias("extra")),
     )
     copies = F.filter(copies, lambda c: c["range"].isNotNull())
-    order = Window.partitionBy("copy.range").orderBy("copy.extra", F.desc("doc_id"))
+    order = Window.partitionBy("copy.range").orderBy("copy.extra", F.desc_nulls_last("doc_id"))
     return (
         placed.select(*docs.columns, F.explode(copies).alias("copy"))
         .withColumn("next_text", F.lead("text").over(order))

@@ -125,7 +125,8 @@ def draw_copies(
     )
     sizes = checkpointed(sizes.groupBy("source", "id").agg(F.sum("size").alias("size")))
     targets = checkpointed(source_targets(sizes, weights, share, most))
-    ratio = F.col("target") / F.col("source_size")
+    # A source without words supplies none.
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     drawn = join_on_keys(sizes.where("size > 0"), targets, ["source"]).withColumn("whole", F.floor(ratio))
     part = ratio - F.col("whole")
     groups = F.ceil(F.col("n") / GROUP)

@@ -91,6 +91,26 @@ def test_edited_texts(spark, sf001):
         assert 0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1
 
 
+def test_next_texts_with_missing_and_repeated_ids(spark):
+    rows = [(3, "c"), (2, "b"), (2, "b"), (None, "none"), (-1, None)]
+    for own in (rows, [(None, "x"), (None, "x")], [(7, "only")]):
+        docs = spark.createDataFrame(own, "doc_id long, text string")
+        got = {(r.doc_id, r.text): set() for r in docs.collect()}
+        for r in fingerprint.with_next_text(docs).collect():
+            got[r.doc_id, r.text].add(r.next_text)
+        ring = sorted(own, key=lambda r: -np.inf if r[0] is None else r[0], reverse=True)
+        want = defaultdict(set)
+        for a, b in zip(ring, ring[1:] + ring[:1]):
+            want[a].add(b[1])
+        assert got == want
+
+
+def test_mix_with_a_source_without_words(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "d", "x"), (3, None, None), (4, " ", None)], "doc_id long, text string, source string")
+    drawn = {r.id: (r.copies, r.target) for r in mixing.draw_copies(docs).collect()}
+    assert drawn[3] == drawn[4] == (1, 0.0) and drawn[1][0] in (1, 2) and drawn[1][1] == 6.0
+
+
 def test_source_mix(spark, sf001, odd_docs, no_docs):
     rows = mixing.source_mix(spark, sf001).collect()
     assert rows and sorted(map(tuple, rows)) == sorted(map(tuple, mixing.source_mix(spark, sf001).collect()))
