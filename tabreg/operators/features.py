@@ -21,8 +21,10 @@ from tabreg.functions.values import all_present
 from tabreg.operators.ranking import rank_within
 from tabreg.schema import AC_COLUMN, AC_DEPTH, COUNTY_COLUMN, NEURAL_CONTINUOUS
 
-# A learned vocabulary larger than this is refused: it would not be a code column.
+# A vocabulary larger than this is refused as input of a network, which needs weights for every value.
 MAX_VOCABULARY = 100_000
+# Vocabularies up to this size are sent to every task; larger ones are joined by a shuffle.
+SENT_VALUES = 100_000
 
 
 class VocabularyTooLarge(ValueError):
@@ -43,6 +45,19 @@ def vocabulary_counts(train: DataFrame, column: str) -> DataFrame:
     return ranked.select(F.col("position").cast("int").alias("slot"), F.col(column), F.col("rows"))
 
 
+def with_observed_slot(df: DataFrame, vocabulary: DataFrame, column: str, out: str) -> tuple[DataFrame, Column]:
+    """Encode ``column`` by a table of ``vocabulary_counts``, whatever its size.
+
+    Adds ``out``, the value's slot (NULL for a value the vocabulary lacks), by a join, and returns the
+    indicators too: one per slot, all zeros for a NULL one.
+    """
+    slots = vocabulary.select(column, F.col("slot").alias(out))
+    size = vocabulary.count()
+    every = F.sequence(F.lit(0), F.lit(size - 1)) if size else F.array().cast("array<int>")
+    indicators = F.transform(every, lambda i: F.coalesce(i == F.col(out), F.lit(False)).cast("double"))
+    return df.join(F.broadcast(slots) if size <= SENT_VALUES else slots, column, "left"), indicators
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """An ordered vocabulary of one column, learned on training rows only."""
@@ -61,7 +76,7 @@ class Vocabulary:
 
 
 def fit_vocabulary(train: DataFrame, column: str, max_size: int = MAX_VOCABULARY) -> Vocabulary:
-    """Learn the ascending distinct values of ``column``; only the vocabulary reaches the driver."""
+    """The ascending distinct values of ``column`` as part of a model; ``with_observed_slot`` has no limit."""
     distinct = train.where(F.col(column).isNotNull()).select(column).distinct()
     rows = distinct.limit(max_size + 1).collect()
     if len(rows) > max_size:
@@ -206,4 +221,5 @@ __all__ = [
     "read_specs",
     "spec_complete",
     "vocabulary_counts",
+    "with_observed_slot",
 ]

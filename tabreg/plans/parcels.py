@@ -7,7 +7,7 @@ an output folder, by default a fresh folder in the session's shared checkpoint a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.encoding import impute_and_rebase, one_hot_fixed
@@ -67,9 +67,11 @@ def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared_rows(parcel_snapshots(spark, tables_dir))
 
 
-def _county_vocabulary(prepared: DataFrame) -> feat.Vocabulary:
+def _with_county_slot(rows: DataFrame, prepared: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` with ``county_slot``, and the county indicators, by the vocabulary of the 2016 rows."""
     train, _ = split_by_snapshot(prepared)
-    return feat.fit_vocabulary(train, COUNTY_COLUMN)
+    vocabulary = feat.vocabulary_counts(train, COUNTY_COLUMN)
+    return feat.with_observed_slot(rows, vocabulary, COUNTY_COLUMN, "county_slot")
 
 
 def prepare_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,27 +115,24 @@ def fips_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_hot_fips_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counties of prepared 2017 rows encoded with the 2016 vocabulary (unseen → zeros)."""
     prepared = _prepared(spark, tables_dir)
-    vocab = _county_vocabulary(prepared)
-    _, test = split_by_snapshot(prepared)
+    test, indicators = _with_county_slot(split_by_snapshot(prepared)[1], prepared)
     return test.select(
         "parcelid",
         F.col(COUNTY_COLUMN).alias("fips"),
-        vocab.seen().alias("seen"),
-        vocab.indicators().alias("fips_onehot"),
+        F.col("county_slot").isNotNull().alias("seen"),
+        indicators.alias("fips_onehot"),
     )
 
 
 def expand_code_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The neural preset's feature vectors (codes and counties spliced in place), label apart."""
     prepared = _prepared(spark, tables_dir)
-    vocab = _county_vocabulary(prepared)
-    encoders = {
-        AC_COLUMN: one_hot_fixed(F.col(AC_COLUMN), AC_DEPTH),
-        COUNTY_COLUMN: vocab.indicators(),
-    }
+    rows, indicators = _with_county_slot(prepared, prepared)
+    encoders = {AC_COLUMN: one_hot_fixed(F.col(AC_COLUMN), AC_DEPTH), COUNTY_COLUMN: indicators}
+    # The join moves its key to the front.
+    rows = rows.select(*prepared.columns, "county_slot").withColumnRenamed(LABEL, "label")
     expanded = feat.expand_columns(
-        prepared.withColumn("label", F.col(LABEL)).drop(LABEL), encoders,
-        keep=["parcelid", "snapshot_year", "label"],
+        rows, encoders, keep=["parcelid", "snapshot_year", "label", "county_slot"]
     )
     return expanded.select("parcelid", "snapshot_year", "features", "label")
 
