@@ -253,6 +253,30 @@ def test_language_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert language.identify_language(odd_docs, untaught).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_with_thousands_of_characters(spark):
+    # Made-up words of two characters out of 3,500, the common ones far more often, and noise of the same characters.
+    rng = np.random.default_rng(1)
+    chars = np.array([chr(0x4E00 + i) for i in range(3500)])
+    vocabulary = np.array(["".join(w) for w in rng.choice(chars, (8000, 2))])
+    weights = 1 / np.arange(1, 8001)
+    texts = ["".join(rng.choice(vocabulary, 150, p=weights / weights.sum())) for _ in range(1500)]
+    noise = ["".join(rng.choice(chars, 300)) for _ in range(20)]
+    rows = [(i, t, "zh") for i, t in enumerate(texts[:1200])] + [(i, f"plain words number {i} here", "en") for i in range(2000, 2100)]
+    taught = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    others = [*texts[1200:], *noise, "plain words", None, "..."]
+    others = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
+    whole = language.learn_languages(taught)
+    found = sorted(language.identify_language(others, whole).collect(), key=lambda r: r.doc_id)
+    assert sum(r.rejected for r in found[:300]) <= 3 and all(r.lang_pred == "zh" for r in found[:300])
+    assert [r.lang_pred for r in found[320:]] == ["en", "und", "und"]
+    # Models in several parts give the same result.
+    parted = language.learn_languages(taught, part=60_000)
+    assert parted.parts > 2 and np.allclose(parted.mean, whole.mean) and np.allclose(parted.spread, whole.spread)
+    again = sorted(language.identify_language(others, parted).collect(), key=lambda r: r.doc_id)
+    assert [(r.lang_pred, r.rejected) for r in again] == [(r.lang_pred, r.rejected) for r in found]
+    assert np.allclose([r.score for r in again], [r.score for r in found])
+
+
 def test_licence_notices(spark, sf001, no_docs):
     found = licences.licence_report(spark, sf001).collect()
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", F.posexplode(F.split("text", "\n")).alias("p", "line"))
