@@ -1,6 +1,7 @@
 """Document fingerprints: a Merkle tree over the passages and sections of a text.
 
-The leaves are digests of passages (a paragraph, or a sentence within a longer one). A section is
+The leaves are digests of passages (a paragraph, a sentence within a longer one, or a piece of a long
+sentence, cut where its last characters have a certain hash). A section is
 a run of passages that ends after a passage whose digest ends in 0 or 8, so an edit changes the
 bounds of its own section only. A section's digest covers its leaves, the root covers the
 sections: equal roots mean equal texts, and following the branches that differ leads to the edits.
@@ -8,6 +9,8 @@ sections: equal roots mean equal texts, and following the branches that differ l
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,30 @@ from tabreg.sources.tables import read_table
 
 # A passage ends at a line break or after the punctuation that ends a sentence.
 PASSAGE_END = r"(?<=[\n.!?])"
+# Passages of more characters are cut further: after one in ``PIECE`` runs of four characters, chosen by
+# hash, and where none is chosen for a while, after ``LONGEST`` characters.
+LONG = 128
+PIECE = 32
+LONGEST = 512
+
+
+def _runs(items: Column, is_last: Callable[[Column, Column], Column]) -> Column:
+    """An array cut into runs, each up to an item (1-based number ``i``) for which ``is_last(items, i)`` holds."""
+    size = F.size(items)
+    ends = F.filter(F.sequence(F.lit(1), size), lambda i: (i == size) | is_last(items, i))
+    return let(ends, lambda end: F.transform(end, lambda e, k: let(
+        F.when(k == 0, F.lit(0)).otherwise(end[F.greatest(k - 1, F.lit(0))]),
+        lambda start: F.slice(items, start + 1, e - start),
+    )))
+
+
+def _pieces(passage: Column) -> Column:
+    """A long passage cut by its characters, so that an edit changes the pieces around it only."""
+    def is_last(chars: Column, i: Column) -> Column:
+        return F.pmod(F.xxhash64(*[F.get(chars, i - back) for back in (4, 3, 2, 1)]), F.lit(PIECE)) == 0
+
+    runs = let(F.split(passage, ""), lambda chars: _runs(chars, is_last))
+    return F.flatten(F.transform(runs, lambda run: F.split(F.array_join(run, ""), rf"(?s)(?<=\G.{{{LONGEST}}})")))
 
 
 def merkle_tree(text: Column) -> Column:
@@ -25,18 +52,14 @@ def merkle_tree(text: Column) -> Column:
     ``sections`` holds the leaf digests (32 hex digits each) by section. A null text has the tree
     of the empty one.
     """
-    passages = F.split(F.coalesce(text, F.lit("")), PASSAGE_END)
+    passages = F.flatten(F.transform(
+        F.split(F.coalesce(text, F.lit("")), PASSAGE_END),
+        lambda p: F.when(F.char_length(p) > LONG, _pieces(p)).otherwise(F.array(p)),
+    ))
     leaves = F.transform(passages, lambda p: F.substring(F.sha2(p, 256), 1, 32))
 
     def sections(leaf: Column) -> Column:
-        last = F.size(leaf)
-        ends = F.filter(
-            F.sequence(F.lit(1), last), lambda i: (i == last) | leaf[i - 1].rlike("[08]$")
-        )
-        return let(ends, lambda end: F.transform(end, lambda e, k: let(
-            F.when(k == 0, F.lit(0)).otherwise(end[F.greatest(k - 1, F.lit(0))]),
-            lambda start: F.slice(leaf, start + 1, e - start),
-        )))
+        return _runs(leaf, lambda leaves, i: leaves[i - 1].rlike("[08]$"))
 
     def root(found: Column) -> Column:
         digests = F.transform(found, lambda s: F.sha2(F.array_join(s, ""), 256))

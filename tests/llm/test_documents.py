@@ -77,6 +77,18 @@ def test_fingerprints(spark, odd_docs):
     assert 0.95 < got.near < 1 and [p for e in got.edits for p in e.passages] == [changed]
 
 
+def test_fingerprints_of_texts_without_sentences(spark):
+    # Made-up texts without any sign that ends a passage: words, and characters without spaces.
+    rng = np.random.default_rng(3)
+    words = " ".join(str(w) for w in rng.integers(0, 10**6, 300))
+    signs = "".join(chr(0x4E00 + c) for c in rng.integers(0, 3000, 1500))
+    rows = [(t, t[:700] + "changed" + t[710:]) for t in (words, signs)] + [("a" * 5000, "a" * 4000 + "b" * 1000)]
+    a, b = fingerprint.merkle_tree(F.col("new")), fingerprint.merkle_tree(F.col("old"))
+    pairs = spark.createDataFrame(rows, "old string, new string")
+    got = pairs.select(fingerprint.likeness(a, b).alias("near"), F.size(F.flatten(b["sections"])).alias("leaves")).collect()
+    assert all(0.85 < r.near < 1 and r.leaves > 20 for r in got[:2]) and 0 < got[2].near < 1 and got[2].leaves > 4
+
+
 def test_edited_texts(spark, sf001):
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     ids = sorted(docs, reverse=True)
