@@ -3,7 +3,8 @@
 A logistic regression over single words and word pairs assigns each paragraph to a licence family
 or to none. It is trained here, on known notices set among ordinary paragraphs. A prediction
 counts only if it is more certain than nearly all ordinary paragraphs are, and if the paragraph
-holds most of the words of one of the family's notices.
+names the licence or holds most of the words of one of the family's notices. A paragraph is a line, or
+several lines that only together are a notice.
 """
 
 from __future__ import annotations
@@ -66,6 +67,24 @@ NOTICES = {
         "Licensed under the Mozilla Public License 2.0.",
     ],
 }
+# What names a family, in lower-case words with one space between them.
+NAMES = {family: re.compile(names) for family, names in {
+    "apache": r"\bapache (software |public )?licen[sc]e|\bapache (version |v)?2\b",
+    "bsd": r"\bbsd (style |type )?licen[sc]e|\bbsd ([234]|two|three|four) clause|\bclause bsd\b|\b(new|modified|simplified|revised) bsd\b|\b(licen[sc]ed?|released|distributed) (under )?(the )?bsd\b",
+    "cc-by": r"\b(creative commons attribution|cc by)\b(?! (non ?commercial|share ?alike|no ?deriv\w*|nc|sa|nd)\b)",
+    "cc-by-nc": r"\bcreative commons attribution non ?commercial\b|\bcc by nc\b",
+    "cc-by-sa": r"\bcreative commons attribution share ?alike\b|\bcc by sa\b",
+    "gpl": r"\bgnu (general )?public licen[sc]e|\bgpl(v?[123])?\b",
+    "lgpl": r"\b(lesser|library) (general )?public licen[sc]e|\blgpl(v?[23])?\b",
+    "mit": r"\bmit (style |x11 |expat )?licen[sc]e|\blicen[sc]e (identifier |type )?mit\b|\b(licen[sc]ed|released|distributed) under (the )?mit\b",
+    "mpl": r"\bmozilla public licen[sc]e|\bmpl(v?[12])?\b",
+}.items()}
+# Every name has one of these, and so has every text with most of a notice's words.
+CUE = re.compile(
+    r"licen[sc]|apache|bsd|gpl|mpl|mozilla|commons|\bcc\b|redistribut|modification|permi|granted|obtaining|applicable|basis", re.IGNORECASE
+)
+# Lines that a notice's identifying words may be wrapped over.
+WRAPPED = 6
 FAMILIES = ["none", *sorted(NOTICES)]
 FEATURES = 1 << 14
 # Ordinary paragraphs used for training and for the certainty limit, about as many for each.
@@ -91,10 +110,27 @@ def notice_share(found: set[str], family: str) -> float:
     return max(len(own & found) / len(own) for own in NOTICE_TERMS[family])
 
 
+def named(text: str) -> list[str]:
+    """The licence families that a text names."""
+    if not CUE.search(text):
+        return []
+    line = " ".join(WORD.findall(text.lower()))
+    return [family for family in NOTICES if NAMES[family].search(line)]
+
+
 def is_ordinary(text: str) -> bool:
-    """Whether a paragraph holds less than half of every notice."""
+    """Whether a paragraph names no licence and holds less than half of every notice."""
     found = terms(text)
-    return all(notice_share(found, family) < 0.5 for family in NOTICES)
+    return not named(text) and all(notice_share(found, family) < 0.5 for family in NOTICES)
+
+
+def features(text: str) -> set[str]:
+    """What the classifier sees of a text: its terms, and which licences it names.
+
+    A name is several features, as regularization would leave a single one little weight beside the words.
+    """
+    names = [name for family in named(text) for name in ("any", family)]
+    return {*terms(text), *(f"names: {name} {k}" for name in names for k in range(8))}
 
 
 def buckets(found: set[str]) -> list[int]:
@@ -110,18 +146,45 @@ class LicenceModel:
     intercept: np.ndarray
     limit: float = 0.5
 
-    def classify(self, found: set[str]) -> tuple[str, float]:
-        """The likeliest family, or ``none``, and the probability that there is a licence."""
+    def odds(self, found: set[str]) -> np.ndarray:
+        """The probability of each of ``FAMILIES``."""
         scores = self.weights[buckets(found)].sum(axis=0) + self.intercept
         odds = np.exp(scores - scores.max())
-        return FAMILIES[int(odds.argmax())], float(1 - odds[0] / odds.sum())
+        return odds / odds.sum()
+
+    def certainty(self, text: str) -> float:
+        """The probability that a paragraph is a licence notice."""
+        return float(1 - self.odds(features(text))[0])
 
     def notice(self, text: str) -> tuple[str | None, float]:
         """The family of a licence notice and its certainty; no family for any other paragraph."""
         found = terms(text)
-        family, certainty = self.classify(found)
-        is_notice = family != "none" and certainty >= self.limit and notice_share(found, family) >= CONFIRMED
-        return family if is_notice else None, certainty
+        families = named(text) or [f for f in NOTICES if notice_share(found, f) >= CONFIRMED]
+        if not families:
+            return None, 0.0
+        odds = self.odds(features(text))
+        certainty = float(1 - odds[0])
+        family = max(families, key=lambda f: odds[FAMILIES.index(f)])
+        return family if certainty >= self.limit else None, certainty
+
+    def notices(self, text: str | None) -> list[dict]:
+        """All notices of a text in order, each in as few lines as make it one."""
+        if not text or not CUE.search(text):
+            return []
+        lines = text.split("\n")
+        free = [bool(line.strip()) for line in lines]
+        cues = [at for at, line in enumerate(lines) if CUE.search(line)]
+        found = []
+        for size in range(1, WRAPPED + 1):
+            for at in sorted({at - back for at in cues for back in range(size)}):
+                if at < 0 or at + size > len(lines) or not all(free[at:at + size]):
+                    continue
+                own = "\n".join(lines[at:at + size])
+                family, certainty = self.notice(own)
+                if family:
+                    free[at:at + size] = [False] * size
+                    found.append({"paragraph": at, "family": family, "certainty": certainty, "text": own})
+        return sorted(found, key=lambda notice: notice["paragraph"])
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -152,7 +215,7 @@ def fit_licence_model(lines: DataFrame) -> LicenceModel:
         (float(FAMILIES.index(family)), f"{notice} {other}")
         for family, own in NOTICES.items() for notice in own for other in ["", *(row.text for row in following)]
     ]
-    vector = F.udf(lambda text: Vectors.sparse(FEATURES, [(i, 1.0) for i in buckets(terms(text))]), VectorUDT())
+    vector = F.udf(lambda text: Vectors.sparse(FEATURES, [(i, 1.0) for i in buckets(features(text))]), VectorUDT())
     training = spark.createDataFrame(notices, "label double, text string")
     training = training.union(sample.where("half = 0").select(F.lit(0.0), "text"))
     # Few rows, read in every iteration: one partition costs least.
@@ -160,28 +223,27 @@ def fit_licence_model(lines: DataFrame) -> LicenceModel:
     fitted = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, standardization=False).fit(training)
     model = LicenceModel(fitted.coefficientMatrix.toArray().T.copy(), fitted.interceptVector.toArray())
 
-    certainty = F.pandas_udf(lambda texts: texts.map(lambda text: model.classify(terms(text))[1]).astype(float), "double")
+    certainty = F.pandas_udf(lambda texts: texts.map(model.certainty).astype(float), "double")
     other = sample.where("half = 1").select(certainty("text").alias("certainty"))
     limit = other.agg(F.percentile("certainty", F.lit(0.999))).first()[0]
     return replace(model, limit=max(0.5, limit or 0.0))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, paragraph, family, certainty, text``: one row per paragraph that is a licence notice.
+    """``id_col, paragraph, family, certainty, text``: one row per licence notice.
 
-    ``paragraph`` numbers the lines of a text from 0. Null and empty texts have none; rows that repeat an
-    id are searched one by one.
+    ``paragraph`` is the number of the notice's first line, from 0. Null and empty texts have none; rows that
+    repeat an id are searched one by one.
     """
-    lines = paragraphs(docs, id_col, text_col)
-    model = fit_licence_model(lines)
+    model = fit_licence_model(paragraphs(docs, id_col, text_col))
 
-    @F.pandas_udf("family string, certainty double")
-    def notice(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<paragraph int, family string, certainty double, text string>>")
+    def notices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.DataFrame([model.notice(text) for text in texts], columns=["family", "certainty"])
+            yield pd.Series([model.notices(text) for text in texts], dtype=object)
 
-    found = lines.withColumn("notice", notice("text")).where("notice.family IS NOT NULL")
-    return found.select(F.col("id").alias(id_col), "paragraph", "notice.family", "notice.certainty", "text")
+    found = docs.select(column(id_col).alias("id"), F.explode(notices(column(text_col))).alias("notice"))
+    return found.select(F.col("id").alias(id_col), "notice.*")
 
 
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:

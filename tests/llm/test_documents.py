@@ -307,6 +307,24 @@ def test_licence_notices_among_odd_rows(spark, odd_docs):
     assert sorted((r.doc_id or 0, r.paragraph, r.family) for r in found) == [(0, 2, "mit"), (100, 2, "mit"), (100, 2, "mit")]
 
 
+def test_licence_notices_in_other_wordings(spark, sf001):
+    # Made-up documents: one notice each, between two ordinary lines; the last ones are wrapped.
+    wordings = [
+        ("mit", "Licensed under the MIT License."), ("bsd", "Licensed under the BSD License."), ("gpl", "Licensed under the GPL."),
+        ("gpl", "Licensed under the GNU General Public License, version 2."), ("mit", "The MIT License (MIT)"),
+        ("apache", "SPDX-License-Identifier: Apache-2.0"), ("mit", "SPDX-License-Identifier: MIT"), ("lgpl", "Distributed under the terms of the LGPLv3."),
+        ("bsd", "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that"),
+        ("gpl", "# it under the terms of the GNU General\n# Public License as published by"),
+        ("mit", "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software and associated"),
+    ]
+    rows = [(-i, f"The weather was fine.\n{text}\nWe went home early.") for i, (_, text) in enumerate(wordings, 1)]
+    rows.append((-99, "She holds a driving license.\nThe students at MIT had permission to leave."))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    found = licences.find_licences(docs.union(spark.createDataFrame(rows, docs.schema))).where("doc_id < 0").collect()
+    got = sorted(((r.doc_id, r.paragraph, r.family, r.text) for r in found), reverse=True)
+    assert got == [(-i, 1, *wording) for i, wording in enumerate(wordings, 1)]
+
+
 def test_chat_repair(spark):
     # Made-up conversations, most of them with broken turn orders.
     talks = {
