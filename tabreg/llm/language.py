@@ -48,7 +48,7 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
-def _blocks(texts: list[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
+def _blocks(texts: list[str | None], most: int = 1 << 17) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``most`` characters (a longer text is alone)."""
     block, size = [], 0
     for text in texts:
@@ -90,7 +90,7 @@ def count_ngrams(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for (lang, half), own in batch.groupby(["lang", "half"]):
-                for texts in _blocks(own["text"].tolist(), 1 << 22):
+                for texts in _blocks(own["text"].tolist(), 1 << 19):
                     keys, n = np.unique(letter_ngrams(texts)[0], return_counts=True)
                     yield pd.DataFrame({"lang": lang, "ngram": keys.view(np.int64), "n0": n * (half == 0), "n1": n * (half == 1)})
 
@@ -266,14 +266,17 @@ def learn_languages(
     none = np.zeros(len(languages))
     first, second, both = (LanguageModel(languages, t, parts, none, none) for t in tables)
 
-    measured = with_costs(rows.where("half = 1"), first, "text", "cost", squares=True).union(
-        with_costs(rows.where("half = 0"), second, "text", "cost", squares=True)
-    )
     place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int")
-    sums = measured.groupBy("lang").agg(
-        F.sum("cost.n").alias("n"), F.sum(F.element_at("cost.sums", place)).alias("cost"),
-        F.sum(F.element_at("cost.sums", place + len(languages))).alias("square"),
-    ).toPandas().set_index("lang").loc[languages]
+
+    def measure(half: int, model: LanguageModel) -> pd.DataFrame:
+        found = with_costs(rows.where(F.col("half") == half), model, "text", "cost", squares=True).groupBy("lang").agg(
+            F.sum("cost.n").alias("n"), F.sum(F.element_at("cost.sums", place)).alias("cost"),
+            F.sum(F.element_at("cost.sums", place + len(languages))).alias("square"),
+        )
+        return found.toPandas().set_index("lang").reindex(languages).fillna(0)
+
+    # One after the other, so that no worker holds two models.
+    sums = measure(1, first) + measure(0, second)
     n = np.maximum(sums["n"].to_numpy(), 1)
     both.mean = sums["cost"].to_numpy() / n
     both.spread = np.sqrt(np.maximum(sums["square"].to_numpy() / n - both.mean ** 2, 0))

@@ -31,6 +31,8 @@ from tabreg.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_SINGLE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 TWO_SPACES = re.compile(r"\s\s")
+# The fast encoder breaks off on much longer runs of white space.
+LONG_SPACE = re.compile(r"\s{50000}")
 
 PIECE_FIELDS = [
     T.StructField("start", T.LongType()),
@@ -47,7 +49,7 @@ def byte_bpe_encoder(tokenizer_dir: str, name: str = "byte_bpe_50k") -> Callable
     """The ids of a text by ``<name>.json``, without added special tokens.
 
     The same vocabulary, as ranks, encodes several times faster; texts that spell out a special
-    token go to the tokenizer itself. One encoder is kept per worker process.
+    token or hold a very long run of white space go to the tokenizer itself. One encoder is kept per worker process.
     """
     slow = Tokenizer.from_file(os.path.join(tokenizer_dir, f"{name}.json"))
     special = re.compile("|".join(re.escape(t.content) for t in slow.get_added_tokens_decoder().values()))
@@ -61,7 +63,9 @@ def byte_bpe_encoder(tokenizer_dir: str, name: str = "byte_bpe_50k") -> Callable
     def encode(text: str) -> list[int]:
         if special.pattern and special.search(text):
             return slow.encode(text, add_special_tokens=False).ids
-        return (full if TWO_SPACES.search(text) else single).encode_ordinary(text)
+        if not TWO_SPACES.search(text):
+            return single.encode_ordinary(text)
+        return slow.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else full.encode_ordinary(text)
 
     return encode
 

@@ -238,10 +238,11 @@ def near_duplicates(
     )
     nodes = checkpointed(prints.groupBy("print").agg(F.min("id").alias("least")))
     found = components(near_links(nodes.select("print"), max_bits))
-    members = nodes.join(found, F.col("print") == F.col("node"), "left").select(
+    # Both sides are written first, so that the join can split a component that holds most of the fingerprints.
+    members = checkpointed(nodes.join(found, F.col("print") == F.col("node"), "left").select(
         "print", "least", F.coalesce("component", "print").alias("component")
-    )
-    names = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    ))
+    names = checkpointed(members.groupBy("component").agg(F.min("least").alias("component_id")))
     named = members.join(names, "component").select("print", "component_id")
     return prints.join(named, "print").select(F.col("id").alias(id_col), "print", "component_id")
 
@@ -249,14 +250,16 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group of near-duplicates, all columns.
+    """One row of ``docs`` of each group of near-duplicates, all columns: the one with the smallest id.
 
-    Rows without an id are kept: nothing tells which of them to prefer.
+    Of several rows with that id one stays. A row without an id stays only if no row of its group has one.
     """
-    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    extra = unused(docs, "near_copy")
-    copies = groups.where(column(id_col) != F.col("component_id")).select(column(id_col).alias(extra)).distinct()
-    return docs.join(copies, column(id_col) == F.col(extra), "left_anti")
+    row, key = unused(docs, "row"), unused(docs, "row_key")
+    rows = checkpointed(docs.withColumn(row, F.monotonically_increasing_id()))
+    order = F.struct(column(id_col).isNull().alias("missing"), column(id_col).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicates(rows.withColumn(key, order), shingle, max_bits, key, text_col)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(F.col(f"{key}.row").alias(row))
+    return rows.join(copies, row, "left_anti").select(*map(column, docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -357,3 +357,21 @@ def _costs(roles: list, state: str = "start") -> list[int]:
     ways = [(0, to) for to in after[state]] + [(3, to) for empty in after[state] for to in after[empty]]
     ways += [(1, state)] if state != "start" else []
     return [cost + 2 * (to != roles[0]) + rest for cost, to in ways for rest in _costs(roles[1:], to)]
+
+
+@pytest.mark.parametrize("sign", [" ", "a", "\n", "é"])
+def test_encoding_of_two_million_equal_signs(sign):
+    encode = packing.byte_bpe_encoder(os.environ["TOKENIZER_DIR"])
+    text = "word " + sign * 2_000_000
+    ids = encode(text)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert tokenizer.decode(ids, skip_special_tokens=False) == text
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "t"), (1, "t"), (2, "t"), (2, "u"), (None, "t"), (None, "v"), (None, "v"), (3, "u")]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, row int")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("t", 1), ("u", 2), ("v", None)]
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
