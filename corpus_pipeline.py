@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_dir)`` and returns what the next
 one gets as ``docs``; ``run`` writes every step's result to the shared checkpoint folder, so a lost
 executor repeats at most one step.
+
+Null texts and texts without letters have no language, so the first step drops them; it keeps everything
+if no document has a language label. Repeated rows are near copies of each other, so one of them stays.
+An empty table gives an empty result. Other columns are kept up to the last step.
 """
 
 from __future__ import annotations
@@ -21,8 +25,11 @@ from tabreg.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in none of the corpus's languages."""
-    found = identify_language(docs, learn_languages(docs))
+    """Drop texts in none of the corpus's languages; without language labels there are none to tell."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_language(docs, model)
     return found.where("NOT rejected").select(*docs.columns)
 
 
