@@ -85,13 +85,13 @@ def fit_vocabulary(train: DataFrame, column: str, max_size: int = MAX_VOCABULARY
     return Vocabulary(column, tuple(values))
 
 
-def neural_features(vocab: Vocabulary, strict: bool = True) -> Column:
+def neural_features(vocab: Vocabulary, strict: bool = True, code: Column | None = None) -> Column:
     """The neural preset's vector: 13 code indicators, county indicators, ten attributes.
 
-    Expects prepared rows (rebased code in ``airconditioningtypeid``). A code outside the 13 fails the
+    Expects prepared rows (rebased code in ``airconditioningtypeid``), unless given the rebased ``code``. A code outside the 13 fails the
     job; if not ``strict``, it gives zeros.
     """
-    code = F.col(AC_COLUMN)
+    code = F.col(AC_COLUMN) if code is None else code
     return F.concat(
         one_hot_fixed(code, AC_DEPTH) if strict else one_hot_vocabulary(code, range(AC_DEPTH)),
         vocab.indicators(F.col(COUNTY_COLUMN)),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.hashing import unit_hash
@@ -42,3 +42,19 @@ def split_rows(
         parts.append(df.where(cond))
         low = high
     return parts
+
+
+def smallest_hashes(df: DataFrame, by: str, key: str, k: int, salt: str) -> DataFrame:
+    """Exactly ``k`` distinct keys per group (all of them if there are fewer): those with the smallest hashes.
+
+    The hash is the MD5 of ``salt`` and the key's decimal text. Counts per group, exact to a few hundredths,
+    tell below which hash about ``2 * k`` keys of a group lie; only those are shuffled and ranked. That fewer
+    than ``k`` lie there is less likely than 1 in 10^50 for ``k`` from 1,000 on; below that the margin is wider.
+    """
+    rows = df.select(by, key).where(F.col(by).isNotNull() & F.col(key).isNotNull())
+    sizes = rows.groupBy(by).agg(F.approx_count_distinct(key, 0.02).alias("keys"))
+    share = F.lit(2.0 * k + 1000) / F.greatest("keys", F.lit(1))
+    near = rows.join(sizes, by).where(unit_hash(salt, F.col(key)) < share).select(by, key).distinct()
+    order = F.md5(F.concat(F.lit(salt), F.col(key).cast("string")))
+    ranked = near.withColumn("_rank", F.row_number().over(Window.partitionBy(by).orderBy(order)))
+    return ranked.where(F.col("_rank") <= k).select(by, key)

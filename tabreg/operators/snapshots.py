@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.hashing import row_fingerprint
-from tabreg.functions.values import is_present
+from tabreg.functions.values import is_present, present_in
+from tabreg.sources.published import publish, read_published
 
 KEY = ["parcelid", "snapshot_year"]
 
@@ -74,37 +74,20 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return kept.unionByName(news)
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Number of the newest version written under ``root``; 0 if there is none."""
-    try:
-        versions = spark.read.parquet(root).select("version").distinct()
-    except AnalysisException:
-        return 0
-    return versions.agg(F.max("version")).first()[0] or 0
-
-
-def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
-    """Write one version of a table under ``root/version=N`` and read it back."""
-    path = f"{root}/version={version:06d}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def upsert_years(
     spark: SparkSession, snapshots: DataFrame, root: str, values: Sequence[str]
 ) -> DataFrame:
-    """Merge all years of ``snapshots`` in order into the versioned current-parcels table at ``root``.
+    """Merge all years of ``snapshots`` in order into the published current-parcels table at ``root``.
 
-    Goes on from the newest version there, so years can be merged in one call or several. Each
-    merge reads the previous version and writes the next: lineage stays one merge long and a lost
-    executor only repeats the last merge.
+    Goes on from the latest version there, so years can be merged in one call or several. Each
+    merge reads the previous version and publishes the next: lineage stays one merge long, a lost
+    executor only repeats the last merge, and a merge that breaks off leaves the table as it was.
     """
-    last = latest_version(spark, root)
-    current = spark.read.parquet(f"{root}/version={last:06d}") if last else None
     years = sorted(row[0] for row in snapshots.select("snapshot_year").distinct().collect())
-    for version, year in enumerate(years, start=last + 1):
+    for year in years:
         batch = collapse_year(snapshots.where(F.col("snapshot_year") == year), values)
-        current = write_version(merge_current(current, batch), root, version)
+        publish(merge_current(read_published(spark, root), batch), root)
+    current = read_published(spark, root)
     return current if current is not None else spark.createDataFrame([], snapshots.schema)
 
 
@@ -165,3 +148,31 @@ def year_overlap(prepared: DataFrame, year_a: int, year_b: int) -> DataFrame:
         for k, (name, _) in enumerate(cats)
     ]
     return totals.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def attribute_values(df: DataFrame, attributes: Sequence[str], year_from: int, year_to: int) -> DataFrame:
+    """Per parcel listed in both years: ``parcelid`` and ``values``, the distinct values of each attribute.
+
+    ``values`` holds one ``struct<attribute, before, after>`` per attribute, with sorted arrays of the
+    present values as text.
+    """
+    year = F.col("snapshot_year")
+
+    def held(name: str, wanted: int):
+        present = (year == wanted) & present_in(df, name)
+        return F.array_sort(F.collect_set(F.when(present, F.col(name).cast("string"))))
+
+    values = [F.struct(F.lit(c).alias("attribute"), held(c, year_from).alias("before"), held(c, year_to).alias("after")) for c in attributes]
+    per_parcel = df.where(year.isin(year_from, year_to)).groupBy("parcelid").agg(
+        F.array(*values).alias("values"), F.count_if(year == year_from).alias("_from"), F.count_if(year == year_to).alias("_to")
+    )
+    return per_parcel.where("_from > 0 AND _to > 0").select("parcelid", "values")
+
+
+def kind_of_change(value: Column) -> Column:
+    """``missing``, ``appeared``, ``vanished``, ``same`` or ``changed``, for a struct of ``attribute_values``."""
+    before, after = F.size(value["before"]) > 0, F.size(value["after"]) > 0
+    return (
+        F.when(~before & ~after, "missing").when(~before, "appeared").when(~after, "vanished")
+        .when(value["before"] == value["after"], "same").otherwise("changed")
+    )

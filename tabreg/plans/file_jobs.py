@@ -6,12 +6,16 @@ The files come as text lines ``(file_name, line_no, line)``: from a folder of fi
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.evaluation import computed_once
-from tabreg.functions.values import is_unreadable, parse_decimal, trim_ws
+from tabreg.functions.values import is_unreadable
 from tabreg.operators import linear, mlp
+from tabreg.operators.estimators import linear_price_pipeline, neural_price_pipeline
 from tabreg.operators.features import fit_vocabulary, neural_features
 from tabreg.operators.prepare import TEST_YEAR, TRAIN_YEAR, drop_incomplete, prepared_rows
 from tabreg.plans.neural import median_rel_error
@@ -28,30 +32,10 @@ from tabreg.schema import (
 )
 from tabreg.session import ensure_checkpoint_dir, work_dir
 from tabreg.sources.csv_io import read_numeric_shards, read_result_runs, read_text_lines, write_prediction_run
-from tabreg.sources.snapshot_text import field, is_record, parse_lines, snapshot_records
+from tabreg.sources.snapshot_text import field, file_year, is_record, parse_lines, typed_records
 from tabreg.sources.tables import snapshot_lines
 
 
-def file_year() -> Column:
-    """The year in a snapshot file's name, NULL if there is none."""
-    year = F.regexp_extract("file_name", r"properties_([0-9]{4})", 1)
-    return F.nullif(year, F.lit("")).cast("int")
-
-
-def whole_number(text: Column) -> Column:
-    """Text such as ``1948`` or ``1948.0`` as a bigint; NULL if it is no whole number."""
-    value = trim_ws(text).try_cast("decimal(38,10)")
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
-
-
-def typed_records(lines: DataFrame) -> DataFrame:
-    """Records with their key, year and the numeric columns of both price models as doubles."""
-    names = dict.fromkeys([*PREPARED_COLUMNS, *LINEAR_FEATURES])
-    values = [parse_decimal(field(SNAPSHOT_NAMES.index(name))).alias(name) for name in names]
-    key = [whole_number(field(0)).alias("parcelid"), file_year().alias("snapshot_year")]
-    return computed_once(snapshot_records(lines).select("file_name", "line_no", *key, *values))
-
-
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, reason, snapshot_year`` of lines that preparation cannot read in full.
 
@@ -70,23 +54,31 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return found.where(F.col("reason").isNotNull()).withColumn("snapshot_year", file_year())
 
 
-def write_years(rows: DataFrame, path: str) -> None:
-    """Write headerless CSV shards to one folder per year, replacing only the years among ``rows``."""
+def write_years(rows: DataFrame, path: str, years: Iterable[int | None]) -> None:
+    """Write headerless CSV shards to one folder per year, replacing those of ``years`` and no others.
+
+    A year without rows gets an empty folder. ``rows`` should be checkpointed, as they are read twice.
+    """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "false")
     writer.partitionBy("snapshot_year").csv(path)
+    held = {row.snapshot_year for row in rows.select("snapshot_year").distinct().collect()}
+    for year in set(years) - held:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year  # Spark's name for a missing value
+        rows.drop("snapshot_year").limit(0).write.mode("overwrite").csv(f"{path}/snapshot_year={folder}")
 
 
 def prepare_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Prepare snapshot lines: complete rows to ``prepared/``, unusable lines to ``quarantine/``.
 
-    Each year has its own folder in both, replaced when the year is prepared again. Returns the
+    Each year has its own folder in both, replaced when a file of the year is prepared again. Returns the
     prepared rows with the file and line that they come from.
     """
     ensure_checkpoint_dir(lines.sparkSession)
+    years = [row.year for row in lines.select(file_year().alias("year")).distinct().collect()]
     rows = prepared_rows(typed_records(lines), keep=["file_name", "line_no"])
     rows = rows.withColumn(AC_COLUMN, F.col(AC_COLUMN).cast("double")).checkpoint()
-    write_years(rows.select("snapshot_year", *PREPARED_COLUMNS), f"{out_dir}/prepared")
-    write_years(unusable_lines(lines), f"{out_dir}/quarantine")
+    write_years(rows.select("snapshot_year", *PREPARED_COLUMNS), f"{out_dir}/prepared", years)
+    write_years(unusable_lines(lines).checkpoint(), f"{out_dir}/quarantine", years)
     return rows
 
 
@@ -158,3 +150,21 @@ def price_models_from_files(
     report = compare_runs(read_result_runs(spark, results), trained.mean)
     counts = F.lit(linear_model.n).cast("bigint"), F.lit(trained.rows).cast("bigint")
     return report.select(counts[0].alias("linear_train_rows"), counts[1].alias("neural_train_rows"), "*")
+
+
+def value_files_with_saved_models(
+    spark: SparkSession, tables_dir: str, files: str | None = None, out_dir: str | None = None, **settings
+) -> DataFrame:
+    """Value every 2017 record with price models of 2016 that were saved and loaded again.
+
+    Each model is saved under ``out_dir`` as one pipeline together with the preparation of its data, and is applied to
+    the text lines of the files. Input as in ``prepare_snapshot_files``; ``settings`` are the network's.
+    """
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or work_dir(spark, "saved-price-models", files or tables_dir)
+    lines = _lines(spark, tables_dir, files)
+    train, valued = (lines.where(file_year() == year) for year in (TRAIN_YEAR, TEST_YEAR))
+    for name, pipeline in (("linear", linear_price_pipeline()), ("neural", neural_price_pipeline(**settings))):
+        pipeline.fit(train).write().overwrite().save(f"{out_dir}/{name}")
+        valued = PipelineModel.read().session(spark.newSession()).load(f"{out_dir}/{name}").transform(valued)
+    return valued.select("file_name", "line_no", "linear_predict", "neural_predict")

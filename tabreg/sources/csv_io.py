@@ -8,6 +8,7 @@ ignored. Result runs are stored partitioned by run, so a rerun replaces only its
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,17 +47,12 @@ def read_numeric_shards(spark: SparkSession, path: str, columns: Sequence[str])
 def write_prediction_run(df: DataFrame, root: str, run: str) -> str:
     """Store a run's ``predict, fact`` rows under ``root/run=<run>``, replacing only that run.
 
-    Uses dynamic partition overwrite, so the other runs under ``root`` are kept.
+    A run without rows replaces an earlier one all the same.
     """
-    out = df.select(F.col("predict").cast("double"), F.col("fact").cast("double"), F.lit(run).alias("run"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", "false")
-        .partitionBy("run")
-        .csv(root)
-    )
-    return f"{root}/run={run}"
+    path = f"{root}/run={quote(run, safe=' ')}"
+    out = df.select(F.col("predict").cast("double"), F.col("fact").cast("double"))
+    out.write.mode("overwrite").option("header", "false").csv(path)
+    return path
 
 
 def read_result_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ with the number of lines; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from tabreg.functions.values import (
 from tabreg.schema import (
     LABEL_POSITION,
     LINEAR_FEATURE_POSITIONS,
+    LINEAR_FEATURES,
     N_SNAPSHOT_FIELDS,
     NUMERIC_POSITIONS,
+    PREPARED_COLUMNS,
     SNAPSHOT_HEADER,
     SNAPSHOT_NAMES,
 )
@@ -76,6 +80,26 @@ def snapshot_records(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(is_record())
 
 
+def file_year() -> Column:
+    """The year in a snapshot file's name, NULL if there is none."""
+    year = F.regexp_extract("file_name", r"properties_([0-9]{4})", 1)
+    return F.nullif(year, F.lit("")).cast("int")
+
+
+def whole_number(text: Column) -> Column:
+    """Text such as ``1948`` or ``1948.0`` as a bigint; NULL if it is no whole number."""
+    value = trim_ws(text).try_cast("decimal(38,10)")
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
+def typed_records(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """Records with their key, year and the numeric columns of both price models as doubles, after ``keep``."""
+    names = dict.fromkeys([*PREPARED_COLUMNS, *LINEAR_FEATURES])
+    values = [parse_decimal(field(SNAPSHOT_NAMES.index(name))).alias(name) for name in names]
+    key = [whole_number(field(0)).alias("parcelid"), file_year().alias("snapshot_year")]
+    return computed_once(snapshot_records(lines).select(*keep, *key, *values))
+
+
 def linear_values(records: DataFrame, strict: bool = False) -> DataFrame:
     """The linear preset's 13 features and the label of each record, as doubles.
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tabreg.operators.mlp import MLPConfig
 from tabreg.plans import file_jobs, linear_jobs, neural
-from tabreg.schema import LABEL_POSITION, LINEAR_FEATURE_POSITIONS, LINEAR_FEATURES, PREPARED_COLUMNS, SNAPSHOT_NAMES
+from tabreg.schema import (
+    LABEL_POSITION,
+    LINEAR_FEATURE_POSITIONS,
+    LINEAR_FEATURES,
+    PREPARED_COLUMNS,
+    SNAPSHOT_HEADER,
+    SNAPSHOT_NAMES,
+)
 from tabreg.sources.tables import snapshot_lines
 from tests import bruteforce as bf
 
@@ -114,3 +121,14 @@ def test_unassessed_parcels_are_valued(spark, sf001):
     want = source[source[features].notna().all(axis=1) & source["taxvaluedollarcnt"].isna()]
     assert sorted(r.parcelid for r in rows) == sorted(want["parcelid"])
     assert np.isfinite([r.predict for r in rows]).all()
+
+
+def test_preparing_a_year_again_without_rows_empties_it(spark, scratch):
+    # Invented lines: a complete record can't be told from these, so both years only fill the quarantine.
+    schema = "file_name string, line_no long, line string"
+    short = spark.createDataFrame([("properties_2016.csv", 1, "1,2"), ("properties_2017.csv", 1, "1,2")], schema)
+    file_jobs.prepare_lines(short, scratch)
+    clean = spark.createDataFrame([("properties_2016.csv", 1, SNAPSHOT_HEADER)], schema)
+    assert file_jobs.prepare_lines(clean, scratch).count() == 0
+    quarantine = spark.read.schema("file_name string, line_no long, reason string").csv(f"{scratch}/quarantine")
+    assert [r.snapshot_year for r in quarantine.collect()] == [2017]
