@@ -8,6 +8,8 @@ assessed value. Training is data-parallel (``operators.mlp``); scoring is a pand
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tabreg.operators import evaluate, mlp, schedule
 from tabreg.operators.features import Vocabulary, fit_vocabulary, neural_features
 from tabreg.operators.prepare import TEST_YEAR, prepared_rows, split_by_snapshot, unlabelled_rows
 from tabreg.operators.ranking import join_on_keys
+from tabreg.operators.sharded_training import fit_on_shards
 from tabreg.schema import COUNTY_COLUMN, LABEL
 from tabreg.session import ensure_checkpoint_dir, work_dir
 from tabreg.sources.csv_io import write_prediction_run
@@ -226,3 +229,30 @@ def minibatch_schedule(spark: SparkSession, tables_dir: str, config: mlp.MLPConf
     batched = schedule.assign_batches(keyed, n_shards, config.batch_size, config.seed)
     table = schedule.schedule_table(batched, config.epochs, config.seed)
     return table.select("parcelid", "occ", "epoch", "shard", "batch", "position")
+
+
+def neural_training_by_shards(
+    spark: SparkSession, tables_dir: str, shards: Sequence[int] = (1, 20), config: mlp.MLPConfig = FULL
+) -> DataFrame:
+    """Train the neural job with its rows in one shard and in 20, and compare the errors on 2017.
+
+    ``baseline_rmse`` is the error of always predicting the mean value of the 2016 rows.
+    """
+    train, test, d, _ = neural_inputs(spark, tables_dir)
+    totals = train.agg(F.count("*").alias("rows"), F.avg("label").alias("mean")).first()
+    ensure_checkpoint_dir(spark)
+    # Written once: each training reads them several times.
+    train = train.select("features", "label").checkpoint()
+    squares = []
+    for count in shards:
+        model = fit_on_shards(train, d, count, config)
+        squares.append(F.struct(F.lit(count).alias("shards"), F.pow(model.predict("features") - F.col("label"), 2).alias("square")))
+    errors = test.select(F.pow(F.lit(totals.mean).cast("double") - F.col("label"), 2).alias("baseline"), F.explode(F.array(*squares)).alias("error"))
+    by_shards = errors.groupBy("error.shards").agg(
+        F.count("*").alias("test_rows"), F.sqrt(F.avg("error.square")).alias("rmse"), F.sqrt(F.avg("baseline")).alias("baseline_rmse")
+    )
+    every = spark.createDataFrame([(count,) for count in shards], "shards int")
+    return every.join(by_shards, "shards", "left").select(
+        "shards", F.lit(totals.rows).cast("bigint").alias("train_rows"), F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
+        "rmse", "baseline_rmse",
+    )
