@@ -8,15 +8,19 @@ join (the parquet scan reads only them).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.errors import value_band
 from tabreg.operators.prepare import prepared_rows
 from tabreg.schema import PREPARED_COLUMNS
+from tabreg.session import work_dir
 from tabreg.sources.tables import parcel_sales, parcel_snapshots
 
 SNAPSHOT_ATTRIBUTES = ["taxvaluedollarcnt", "calculatedfinishedsquarefeet", "yearbuilt", "regionidzip"]
+QUANTILES_TO_DATE = (0.05, 0.25, 0.5, 0.75, 0.95)
+# Values that a sketch keeps at most on a level; ranks are then right within some thousandths.
+SKETCH_SIZE = 2000
 
 
 def sales_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +154,34 @@ def logerror_by_value_band(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("logerror").alias("mean_logerror"),
         F.avg(F.abs("logerror")).alias("mean_abs_logerror"),
     )
+
+
+def store_month_sketches(sales: DataFrame, path: str) -> None:
+    """Summarise the log errors of each month of arrival among ``sales`` in a mergeable quantile sketch.
+
+    Each month has its own folder under ``path``, replaced when the month is loaded again; others stay.
+    """
+    month = F.trunc("loaded_at", "month").alias("month")
+    by_month = sales.where(~F.isnan("logerror")).groupBy(month).agg(
+        F.count("logerror").alias("new_sales"), F.kll_sketch_agg_double("logerror", SKETCH_SIZE).alias("sketch")
+    )
+    by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def quantiles_to_date(sketches: DataFrame) -> DataFrame:
+    """Per month of ``sketches`` the quantiles of all rows up to its end, within some thousandths of their rank."""
+    # One small row per month, so a single task can put them in order.
+    to_date = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = sketches.select(
+        "month", "new_sales", F.sum("new_sales").over(to_date).alias("sales"), F.kll_merge_agg_double("sketch").over(to_date).alias("sketch")
+    )
+    values = [F.struct(F.lit(q).alias("q"), F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias("value")) for q in QUANTILES_TO_DATE]
+    each = merged.select("month", "new_sales", "sales", F.explode(F.array(*values)).alias("at"))
+    return each.select("month", "at.q", "new_sales", "sales", "at.value")
+
+
+def logerror_quantiles_to_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the estimate's log error is distributed over all sales that had arrived by the end of each month."""
+    path = out_dir or work_dir(spark, "logerror-sketches", tables_dir)
+    store_month_sketches(parcel_sales(spark, tables_dir), path)
+    return quantiles_to_date(spark.read.schema("new_sales long, sketch binary, month date").parquet(path))
