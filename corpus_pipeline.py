@@ -24,8 +24,20 @@ from tabreg.session import work_dir
 from tabreg.sources.tables import read_table
 
 
+# Documents that a Python worker gets at a time. Spark's default of 10,000 rows takes hundreds of MB of whole texts.
+TEXTS_AT_A_TIME = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Let Python workers get few documents at a time; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    held = int(spark.conf.get(setting, "0"))
+    spark.conf.set(setting, min(held, TEXTS_AT_A_TIME) if held > 0 else TEXTS_AT_A_TIME)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in none of the corpus's languages; without language labels there are none to tell."""
+    in_small_batches(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs
@@ -40,6 +52,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    in_small_batches(spark)
     return keep_one_of_each(docs)
 
 
@@ -50,6 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' token ids into sequences of 1024."""
+    in_small_batches(spark)
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
