@@ -290,13 +290,17 @@ def training_words(texts: list[str], seed: int = 16) -> tuple[Words, np.ndarray]
 
 
 def learn_mentions(docs: DataFrame, text_col: str = "text", limit: int = TRAINING_DOCUMENTS) -> Field:
-    """Train the field on up to ``limit`` documents with digits or an at sign, drawn by the hash of their text.
+    """Train the field on up to ``limit`` different documents with digits or an at sign, drawn by the hash of their text.
 
     Texts of more than ``TRAINING_LENGTH`` characters are left out. Without any document, all potentials are 0.
     """
     texts = docs.select(column(text_col).alias("text")).where(F.length("text") <= TRAINING_LENGTH)
     texts = texts.where(F.col("text").rlike("[0-9@]"))
-    drawn = texts.orderBy(F.xxhash64("text"), "text").limit(limit).toPandas()["text"].tolist()
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    # The hashes are drawn first, so that no task sends texts that are not used; copies count once.
+    last = texts.select("hash").distinct().orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
+    rows = texts.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).toPandas()
+    drawn = rows.sort_values("hash")["text"].tolist()
     words, labels = training_words(drawn)
     if not len(labels):
         none = np.zeros((NONE + 1, NONE + 1))
