@@ -325,6 +325,29 @@ def test_licence_notices_in_other_wordings(spark, sf001):
     assert got == [(-i, 1, *wording) for i, wording in enumerate(wordings, 1)]
 
 
+def test_licences_told_from_mentions(spark, sf001):
+    # Made-up sentences in wordings that the classifier is not trained on.
+    want = {
+        "This project is not licensed under the GPL.": None,
+        "The committee rejected the GPL after a long debate in March.": None,
+        "The MIT License fascinates scholars.": None,
+        "Some firms ban AGPL code entirely.": None,
+        "I wrote my thesis on the Mozilla Public License.": None,
+        "They never cared for the\nMIT License.": None,
+        "ISC License": "unknown",
+        "Distributed under the Eclipse Public License 2.0.": "unknown",
+        "Everything in this folder may be copied under the BSD license.": "bsd",
+        "This\nsoftware\nis\nreleased\nunder\nthe\nMozilla\nPublic\nLicense,\nversion\n2.0.": "mpl",
+        "word " * 5000 + "\n\nMade available under CC BY-SA 4.0.": "cc-by-sa",
+    }
+    model = licences.fit_licence_model(spark.read.parquet(f"{sf001}/documents.parquet"))
+    found = {text: model.notices(f"The weather was fine.\n\n{text}\n\nWe went home early.") for text in want}
+    assert {text: [n["family"] for n in own] for text, own in found.items()} == {text: [f] if f else [] for text, f in want.items()}
+    for text in licences.UNSEEN_NOTICES[:1] + licences.UNSEEN_MENTIONS[:1]:
+        odds = model.odds(text.replace("{}", "GPL"))
+        assert np.isclose(odds.sum(), 1) and (model.can_be_notice(text) or 1 - odds[0] < model.least)
+
+
 def test_chat_repair(spark):
     # Made-up conversations, most of them with broken turn orders.
     talks = {
