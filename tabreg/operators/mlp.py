@@ -193,27 +193,35 @@ def initial_parameters(d: int, config: MLPConfig) -> np.ndarray:
     return _flatten(ws, bs)
 
 
-def loss_and_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray, shapes) -> tuple[float, np.ndarray]:
-    """Batch mean squared error and its gradient with respect to the flat parameters."""
+def loss_and_gradient(
+    theta: np.ndarray, x: np.ndarray, y: np.ndarray, shapes, out: np.ndarray | None = None
+) -> tuple[float, np.ndarray]:
+    """Batch mean squared error and its gradient with respect to the flat parameters.
+
+    The gradient is written to ``out``, if given. Everything is computed in the precision of the arguments.
+    """
+    out = np.empty_like(theta) if out is None else out
     ws, bs = _unflatten(theta, shapes)
+    gws, gbs = _unflatten(out, shapes)
     acts = [x]
     a = x
     last = len(ws) - 1
     for k, (w, b) in enumerate(zip(ws, bs)):
-        a = a @ w + b
+        a = a @ w
+        a += b
         if k < last:
-            a = np.maximum(a, 0.0)
+            np.maximum(a, 0.0, out=a)
         acts.append(a)
     err = acts[-1][:, 0] - y
     mse = float(np.mean(err * err))
     delta = (2.0 / len(y)) * err[:, None]
-    gws, gbs = [None] * len(ws), [None] * len(ws)
     for k in range(last, -1, -1):
-        gws[k] = acts[k].T @ delta
-        gbs[k] = delta.sum(axis=0)
+        np.matmul(acts[k].T, delta, out=gws[k])
+        np.sum(delta, axis=0, out=gbs[k])
         if k > 0:
-            delta = (delta @ ws[k].T) * (acts[k] > 0)
-    return mse, _flatten(gws, gbs)
+            delta = delta @ ws[k].T
+            delta *= acts[k] > 0
+    return mse, out
 
 
 def adam_step(theta, m, v, t, g, config: MLPConfig):

@@ -9,7 +9,9 @@ assessed value. Training is data-parallel (``operators.mlp``); scoring is a pand
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,10 +245,14 @@ def neural_training_by_shards(
     ensure_checkpoint_dir(spark)
     # Written once: each training reads them several times.
     train = train.select("features", "label").checkpoint()
-    squares = []
-    for count in shards:
-        model = fit_on_shards(train, d, count, config)
-        squares.append(F.struct(F.lit(count).alias("shards"), F.pow(model.predict("features") - F.col("label"), 2).alias("square")))
+
+    # At the same time: a single shard keeps one core busy, the others are free for the many.
+    with ThreadPoolExecutor(max(1, len(shards))) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit_on_shards), train, d, count, config) for count in shards]
+    squares = [
+        F.struct(F.lit(count).alias("shards"), F.pow(fit.result().predict("features") - F.col("label"), 2).alias("square"))
+        for count, fit in zip(shards, fits)
+    ]
     errors = test.select(F.pow(F.lit(totals.mean).cast("double") - F.col("label"), 2).alias("baseline"), F.explode(F.array(*squares)).alias("error"))
     by_shards = errors.groupBy("error.shards").agg(
         F.count("*").alias("test_rows"), F.sqrt(F.avg("error.square")).alias("rmse"), F.sqrt(F.avg("baseline")).alias("baseline_rmse")

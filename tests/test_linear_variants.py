@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from tabreg.operators import sharded_training
 from tabreg.operators.linear import fit_least_squares
 from tabreg.operators.linear_variants import fit_factorised, fit_huber
 from tabreg.operators.mlp import MLPConfig
@@ -80,3 +81,22 @@ def test_price_model_variants(spark, sf001):
 def test_training_by_shards_beats_the_mean(spark, sf001):
     rows = neural_training_by_shards(spark, sf001, (1, 4), MLPConfig(epochs=3, learning_rate=0.003, batch_size=40)).collect()
     assert [r.shards for r in sorted(rows)] == [1, 4] and all(0 < r.rmse < r.baseline_rmse for r in rows)
+
+
+def test_a_task_trains_on_bounded_pieces_of_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharded_training, "PIECE_ROWS", 150)
+    sizes, packed = [], sharded_training._packed
+
+    def watched(*args):
+        pieces = packed(*args)
+        sizes.append([r.rows for r in pieces.select("rows").collect()])
+        return pieces
+
+    monkeypatch.setattr(sharded_training, "_packed", watched)
+    x = np.random.default_rng(5).normal(size=(1000, 3))
+    y = x @ [3.0, -2.0, 1.0] + 7
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "features array<double>, label double")
+    for shards in (1, 4):
+        model = sharded_training.fit_on_shards(rows, 3, shards, MLPConfig(epochs=6, learning_rate=0.003, batch_size=40))
+        assert np.sqrt(np.mean((model.forward(x) - y) ** 2)) < 0.2 * y.std()
+    assert [sum(s) for s in sizes] == [1000, 1000] and max(map(max, sizes)) <= 150
