@@ -23,7 +23,7 @@ PART = 4_000
 # Distances held in memory at once.
 BLOCK = 1 << 22
 
-FOUND = "x double, y double, distance2 double, id bigint, value double"
+FOUND = "x double, y double, distance2 array<double>, id array<bigint>, value array<double>"
 
 
 def z_order(x: Column, y: Column, low: tuple[float, float], high: tuple[float, float]) -> Column:
@@ -41,26 +41,33 @@ def z_order(x: Column, y: Column, low: tuple[float, float], high: tuple[float, f
 
 
 def _search(places: pd.DataFrame, points: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest ``points`` of every place; of equally distant ones the smaller ids."""
+    """The ``k`` nearest ``points`` of every place within its ``reach2``; of equally distant ones the smaller ids.
+
+    One row per place, with arrays: so its coordinates are not repeated for every point.
+    """
     points = points.sort_values("id", kind="stable")
     px, py = points["px"].to_numpy(), points["py"].to_numpy()
+    most = min(k, len(points))
     out = []
     step = max(1, BLOCK // max(1, len(points)))
-    for at in range(0, len(places) if len(points) else 0, step):
+    for at in range(0, len(places), step):
         own = places.iloc[at:at + step]
+        row = col = np.zeros(0, dtype=int)
         d2 = (own["x"].to_numpy()[:, None] - px) ** 2 + (own["y"].to_numpy()[:, None] - py) ** 2
-        most = min(k, len(points))
-        limit = np.partition(d2, most - 1, axis=1)[:, most - 1]
-        row, col = np.nonzero(d2 <= limit[:, None])
+        if most:
+            limit = np.minimum(np.partition(d2, most - 1, axis=1)[:, most - 1], own["reach2"].to_numpy())
+            row, col = np.nonzero(d2 <= limit[:, None])
         # Points are in order of their ids, so a stable sort settles ties.
         order = np.lexsort((col, d2[row, col], row))
         row, col = row[order], col[order]
         first = np.searchsorted(row, np.arange(len(own)))
         near = np.arange(len(row)) - first[row] < most
         row, col = row[near], col[near]
+        ends = np.searchsorted(row, np.arange(1, len(own)))
+        found = {"distance2": d2[row, col], "id": points["id"].to_numpy()[col], "value": points["value"].to_numpy()[col]}
         out.append(pd.DataFrame({
-            "x": own["x"].to_numpy()[row], "y": own["y"].to_numpy()[row], "distance2": d2[row, col],
-            "id": points["id"].to_numpy()[col], "value": points["value"].to_numpy()[col],
+            "x": own["x"].to_numpy(), "y": own["y"].to_numpy(),
+            **{name: pd.Series(np.split(values, ends), dtype=object) for name, values in found.items()},
         }))
     return pd.concat(out) if out else pd.DataFrame(columns=["x", "y", "distance2", "id", "value"])
 
@@ -96,10 +103,10 @@ def nearest_points(places: DataFrame, points: DataFrame, k: int) -> DataFrame:
     ).orderBy("tile").toPandas()
 
     def search(wanted: DataFrame) -> DataFrame:
-        """Look for the nearest points of ``wanted`` (``tile, x, y``) in the tile given."""
+        """Look for the nearest points of ``wanted`` (``tile, x, y, reach2``) in the tile given."""
         parts = wanted.groupBy("tile").agg(F.ceil(F.count("*") / PART).alias("parts"))
         own = F.pmod(F.xxhash64("x", "y"), F.col("parts")).alias("part")
-        dealt = wanted.join(parts, "tile").select("tile", own, "x", "y")
+        dealt = wanted.join(parts, "tile").select("tile", own, "x", "y", "reach2")
         part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
         copies = tiled.join(parts, "tile").select("tile", part, "px", "py", "id", "value")
         return dealt.groupBy("tile", "part").cogroup(copies.groupBy("tile", "part")).applyInPandas(
@@ -113,7 +120,7 @@ def nearest_points(places: DataFrame, points: DataFrame, k: int) -> DataFrame:
         full = bounds["n"].to_numpy() >= k
         x0, x1, y0, y1 = (bounds[c].to_numpy() for c in ("x0", "x1", "y0", "y1"))
         for own, px, py, reach in zip(tile, x, y, reach2):
-            if np.isnan(reach):
+            if np.isinf(reach):
                 # Too few points in its own tile: any full tile has enough up to its farthest corner.
                 far = np.maximum(abs(px - x0), abs(px - x1)) ** 2 + np.maximum(abs(py - y0), abs(py - y1)) ** 2
                 reach = far[full].min() if full.any() else np.inf
@@ -122,12 +129,15 @@ def nearest_points(places: DataFrame, points: DataFrame, k: int) -> DataFrame:
             out.append(near[near != own])
         return pd.Series(out)
 
-    wanted = places.select("x", "y").distinct().withColumn("z", curve).select(tile("z").alias("tile"), "x", "y").checkpoint()
-    inside = search(wanted).checkpoint()
-    reach = inside.groupBy("x", "y").agg(F.max("distance2").alias("reach2"), F.count("*").alias("found"))
-    reach2 = F.when(F.col("found") == k, F.col("reach2")).otherwise(F.lit(float("nan")))
-    further = wanted.join(reach, ["x", "y"], "left").select(
-        F.explode(others("tile", "x", "y", reach2)).alias("tile"), "x", "y"
+    anywhere = F.lit(float("inf"))
+    wanted = places.select("x", "y").distinct().select(tile(curve).alias("tile"), "x", "y", anywhere.alias("reach2"))
+    inside = search(wanted.checkpoint()).checkpoint()
+    reach2 = F.when(F.size("distance2") == k, F.element_at("distance2", -1)).otherwise(anywhere)
+    further = inside.select(tile(curve).alias("tile"), "x", "y", reach2.alias("reach2")).select(
+        F.explode(others("tile", "x", "y", "reach2")).alias("tile"), "x", "y", "reach2"
     ).checkpoint()
-    near = F.slice(F.sort_array(F.collect_list(F.struct("distance2", "id", "value"))), 1, k)
-    return inside.union(search(further)).groupBy("x", "y").agg(near.alias("near"))
+    # Other tiles mostly hold nothing nearer. What they do hold is brought together before the arrays are
+    # zipped, which makes them larger.
+    found = inside.union(search(further).where(F.size("id") > 0)).repartition("x", "y")
+    near = F.flatten(F.collect_list(F.arrays_zip("distance2", "id", "value")))
+    return found.groupBy("x", "y").agg(F.slice(F.sort_array(near), 1, k).alias("near"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabreg.operators import neighbours
@@ -37,6 +38,13 @@ def test_neighbours_of_crowded_and_lonely_places(spark, monkeypatch):
     assert neighbours.nearest_points(none, none, 5).count() == 0
 
 
+def test_a_tile_returns_one_row_per_place_and_only_points_within_reach():
+    places = pd.DataFrame({"x": [0.0, 10.0, 50.0], "y": 0.0, "reach2": [np.inf, 4.0, 1.0]})
+    points = pd.DataFrame({"px": [3.0, 1.0, 9.0, 12.0], "py": 0.0, "id": [1, 2, 3, 4], "value": [10.0, 20.0, 30.0, 40.0]})
+    found = neighbours._search(places, points, 3)
+    assert [list(ids) for ids in found["id"]] == [[2, 1, 3], [3, 4], []] and list(found["x"]) == [0, 10, 50]
+
+
 def test_logerror_forecast_matches_normal_equations(spark, sf001, scratch):
     names = forecasts.FORECAST_ATTRIBUTES
     con = duck(sf001)
