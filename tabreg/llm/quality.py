@@ -15,8 +15,6 @@ from tabreg.llm.text import SPACE, checkpointed, column, let, unused, words
 from tabreg.sources.tables import read_table
 
 BUCKETS = 1 << 14
-# Trusted documents used at most: their ids are broadcast.
-TRUSTED = 20_000
 # Share of the held-out trusted documents that may fall below the threshold.
 LOST = 0.002
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -67,28 +65,30 @@ def ngram_buckets(text: Column, buckets: int = BUCKETS) -> Column:
 
 def fit_quality_model(
     docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-    buckets: int = BUCKETS, most_trusted: int = TRUSTED, lost: float = LOST,
+    buckets: int = BUCKETS, lost: float = LOST,
 ) -> tuple[DataFrame, float]:
     """Learn the log ratios of all buckets and the threshold.
 
-    ``trusted`` lists ids of trusted documents (column ``id_col``). At most ``most_trusted`` of
-    them are used, chosen by a hash of the id; the corpus counts cover all of ``docs``. Three
-    quarters of the trusted documents give the trusted counts, the rest the threshold: take the
-    score that a share ``lost`` of them does not reach, and go below it by its distance from the
-    median, so that clean texts of a kind the sample lacks pass too. Without trusted documents
-    everything passes.
+    ``trusted`` lists ids of trusted documents (column ``id_col``). All of them are used, and the corpus
+    counts cover all of ``docs``. Three quarters of the trusted documents, told by a hash of the id, give the
+    trusted counts, the rest the threshold: take the score that a share ``lost`` of them does not reach,
+    and go below it by its distance from the median, so that clean texts of a kind the trusted ones lack
+    pass too. Without trusted documents everything passes.
     """
-    ids = (
-        trusted.select(column(id_col).alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most_trusted)
-        .withColumn("fits", F.pmod(F.xxhash64(F.lit(1), "trusted_id"), F.lit(4)) > 0)
-    )
-    ids = checkpointed(ids)
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    marked = texts.join(F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
-    counts = marked.select("fits", F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket")).groupBy(
-        "bucket"
-    ).agg(F.count("*").alias("raw"), F.count_if("fits").alias("good"))
+    ids = trusted.select(column(id_col).alias("id"))
+    fits = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(4)) > 0
+
+    def trusted_texts(part: Column) -> DataFrame:
+        # Both sides are cut first, so no text is moved for both parts.
+        return texts.where(part).join(ids.where(part), "id", "left_semi")
+
+    def bucket_counts(of: DataFrame, name: str) -> DataFrame:
+        return of.select(F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket")).groupBy("bucket").agg(
+            F.count("*").alias(name)
+        )
+
+    counts = bucket_counts(texts, "raw").join(bucket_counts(trusted_texts(fits), "good"), "bucket", "left").fillna(0)
     counts = checkpointed(counts)
     raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
     # One is added to every bucket's counts, so no ratio is infinite.
@@ -100,9 +100,10 @@ def fit_quality_model(
     model = checkpointed(ratios.agg(
         F.transform(F.sort_array(F.collect_list(F.struct("bucket", "ratio"))), lambda x: x["ratio"]).alias("ratios")
     ))
-    held_out = texts.join(F.broadcast(ids.where("NOT fits")), F.col("id") == F.col("trusted_id"))
-    low, middle = with_score(held_out, model, "text", buckets).agg(
-        F.percentile("score", F.lit(lost)), F.percentile("score", F.lit(0.5))
+    # Rounded, so that the number of different scores does not grow with the corpus.
+    scores = with_score(trusted_texts(~fits), model, "text", buckets).groupBy(F.round("score", 5).alias("score")).count()
+    low, middle = scores.agg(
+        F.percentile("score", F.lit(lost), F.col("count")), F.percentile("score", F.lit(0.5), F.col("count"))
     ).first()
     return model, float("-inf") if low is None else low - (middle - low)
 

@@ -152,6 +152,14 @@ def test_quality_counts(spark, odd_docs, no_docs):
     assert quality.judge_quality(no_docs, trusted).count() == 0
 
 
+def test_quality_counts_every_trusted_document(spark):
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    model, _ = quality.fit_quality_model(docs, docs.select("doc_id"), buckets=8)
+    good = docs.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4)) > 0).count()
+    want = np.log((good + 1) / (good + 8)) - np.log(24_001 / 24_008)
+    assert min(model.first().ratios) == pytest.approx(want, rel=1e-3)
+
+
 def test_quality_tells_junk_from_prose(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     judged = quality.quality_report(spark, sf001).join(labels, "doc_id").where("NOT base_failed").collect()
