@@ -15,6 +15,8 @@ from tabreg.llm.text import SPACE, checkpointed, column, let, unused, words
 from tabreg.sources.tables import read_table
 
 BUCKETS = 1 << 14
+# 64-bit words of the marks that tell which documents cannot be in a list of ids (2 MB).
+MARK_WORDS = 1 << 18
 # Share of the held-out trusted documents that may fall below the threshold.
 LOST = 0.002
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -41,28 +43,51 @@ def repeated_window_words(word: Column, size: int = 3) -> Column:
     ).otherwise(covered(h))).cast("long")
 
 
-def text_counts(text: Column) -> dict[str, Column]:
-    """The counts the fixed rules use; all 0 for a null text."""
+def text_counts(text: Column, word: Column) -> dict[str, Column]:
+    """The counts the fixed rules use, of a text and its ``words``; all 0 for a null text."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(SPACE))) > 0)
     return {
-        "n_words": F.size(words(text)).cast("long"),
-        "word_chars": F.char_length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
+        "n_words": F.size(word).cast("long"),
+        "word_chars": F.char_length(F.array_join(word, "")).cast("long"),
         "n_symbols": F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": repeated_window_words(words(text)),
+        "n_repeat_words": repeated_window_words(word),
     }
 
 
-def ngram_buckets(text: Column, buckets: int = BUCKETS) -> Column:
-    """Buckets of a text's single tokens and pairs; tokens are runs of letters and digits, or of signs."""
+def ngram_hashes(text: Column) -> Column:
+    """Hashes of a text's single tokens and pairs; tokens are runs of letters and digits, or of signs."""
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
-    return let(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.transform(
-        F.concat(h, F.transform(F.slice(h, F.lit(2), F.size(h)), lambda b, i: F.xxhash64(h[i], b))),
-        lambda x: F.pmod(x, F.lit(buckets)).cast("int"),
+    return let(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.concat(
+        h, F.transform(F.slice(h, F.lit(2), F.size(h)), lambda b, i: F.xxhash64(h[i], b))
     ))
 
 
+def bucket_of(ngram: Column, buckets: int) -> Column:
+    """The bucket of an n-gram's hash."""
+    return F.pmod(ngram, F.lit(buckets)).cast("int")
+
+
+def listed_texts(texts: DataFrame, ids: DataFrame, mark_words: int = MARK_WORDS) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is in ``ids``; both columns have the same type.
+
+    The ids grow with the corpus, so they are not sent to every task; texts are moved to them. As texts are
+    large, those that cannot be listed stay behind: every listed id sets one bit, told by its hash, in marks of
+    a fixed size, and a text whose bit is not set is not moved.
+    """
+    hashed = F.xxhash64("id")
+    word, bit = F.pmod(hashed, F.lit(mark_words)), F.shiftrightunsigned(hashed, 58).cast("int")
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    marks = ids.select(word.alias("word"), F.call_function("shiftleft", one, bit).alias("bits")).union(
+        ids.sparkSession.range(mark_words).select("id", none)
+    ).groupBy("word").agg(F.bit_or("bits").alias("bits")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"])
+    )
+    may_be_listed = F.getbit(F.get(marks.scalar(), word.cast("int")), bit) == 1
+    return texts.where(may_be_listed).join(ids.hint("shuffle_hash"), "id", "left_semi")
+
+
 def fit_quality_model(
     docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     buckets: int = BUCKETS, lost: float = LOST,
@@ -76,17 +101,17 @@ def fit_quality_model(
     pass too. Without trusted documents everything passes.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    ids = trusted.select(column(id_col).alias("id"))
+    # Of the same type, as the hashes of equal ids of two types differ.
+    ids = trusted.select(column(id_col).try_cast(texts.schema["id"].dataType).alias("id"))
     fits = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(4)) > 0
 
     def trusted_texts(part: Column) -> DataFrame:
         # Both sides are cut first, so no text is moved for both parts.
-        return texts.where(part).join(ids.where(part), "id", "left_semi")
+        return listed_texts(texts.where(part), ids.where(part))
 
     def bucket_counts(of: DataFrame, name: str) -> DataFrame:
-        return of.select(F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket")).groupBy("bucket").agg(
-            F.count("*").alias(name)
-        )
+        ngrams = of.select(F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
+        return ngrams.groupBy(bucket_of(F.col("ngram"), buckets).alias("bucket")).agg(F.count("*").alias(name))
 
     counts = bucket_counts(texts, "raw").join(bucket_counts(trusted_texts(fits), "good"), "bucket", "left").fillna(0)
     counts = checkpointed(counts)
@@ -111,9 +136,9 @@ def fit_quality_model(
 def with_score(docs: DataFrame, model: DataFrame, text_col: str, buckets: int = BUCKETS) -> DataFrame:
     """Add ``score``: the mean log ratio of a text's n-grams, null for a text without any."""
     ratios = unused(docs, "ratios")
-    score = let(ngram_buckets(column(text_col), buckets), lambda b: F.when(F.size(b) > 0, F.aggregate(
-        b, F.lit(0.0), lambda total, x: total + F.get(F.col(ratios), x)
-    ) / F.size(b)))
+    score = let(ngram_hashes(column(text_col)), lambda h: F.when(F.size(h) > 0, F.aggregate(
+        h, F.lit(0.0), lambda total, x: total + F.get(F.col(ratios), bucket_of(x, buckets))
+    ) / F.size(h)))
     return docs.withColumn(ratios, model.scalar()).withColumn("score", score).drop(ratios)
 
 
@@ -129,8 +154,11 @@ def judge_quality(
     model, threshold = fit_quality_model(docs, trusted, text_col, id_col)
     text = column(text_col)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    word = unused(docs, "words")
+    # A column of its own, so that each text is split once for all counts.
+    counted = docs.withColumn(word, words(text)).withColumns(text_counts(text, F.col(word))).drop(word)
     return (
-        with_score(docs.withColumns(text_counts(text)), model, text_col)
+        with_score(counted, model, text_col)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("score") >= F.lit(threshold)))
     )

@@ -160,6 +160,40 @@ def test_quality_counts_every_trusted_document(spark):
     assert min(model.first().ratios) == pytest.approx(want, rel=1e-3)
 
 
+def shuffled_bytes(df):
+    """Bytes that the plan of ``df``, once run, gave to its shuffles."""
+    df._jdf.collectToPython()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            total += node.metrics().apply("dataSize").value() if name == "ShuffleExchangeExec" else 0
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+@pytest.mark.parametrize("mark_words", [quality.MARK_WORDS, 1])
+def test_quality_moves_only_texts_that_may_be_trusted(spark, mark_words):
+    texts = spark.range(2000).selectExpr("nullif(id, 7) AS id", "repeat('word ', 200) AS text")
+    texts = texts.union(texts.where("id < 4"))
+    ids = spark.createDataFrame([(1,), (1,), (3,), (7,), (None,), (1500,), (9999,)], "id long")
+    found = quality.listed_texts(texts, ids, mark_words)
+    assert sorted(r.id for r in found.collect()) == [1, 1, 3, 3, 1500]
+    # Five texts of 1,000 characters; with a single word of marks, about one in ten of all.
+    assert 5_000 < shuffled_bytes(found) < (10_000 if mark_words > 1 else 500_000)
+
+
+def test_quality_takes_trusted_ids_of_another_type(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    models = [quality.fit_quality_model(docs, docs.select(F.col("doc_id").cast(t)), buckets=8) for t in ("long", "int")]
+    assert models[0][0].first() == models[1][0].first() and models[0][1] == models[1][1]
+
+
 def test_quality_tells_junk_from_prose(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     judged = quality.quality_report(spark, sf001).join(labels, "doc_id").where("NOT base_failed").collect()
